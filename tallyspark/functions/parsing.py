@@ -36,14 +36,17 @@ def strip_space(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def _month_lookup() -> Column:
+    """A literal map from lower-case month names and abbreviations to numbers."""
+    pairs = []
+    for i, name in enumerate(MONTH_NAMES, start=1):
+        pairs += [F.lit(name), F.lit(i), F.lit(name[:3]), F.lit(i)] if name != "may" else [F.lit(name), F.lit(i)]
+    return F.create_map(*pairs)
+
+
 def _month_number(text: Column) -> Column:
-    lower = F.lower(text)
     numeric = F.when(text.rlike("^[0-9]{1,2}$"), text.cast("int"))
-    branches = None
-    for i, name in enumerate(MONTH_NAMES, start=1):
-        hit = (lower == F.lit(name)) | (lower == F.lit(name[:3]))
-        branches = F.when(hit, F.lit(i)) if branches is None else branches.when(hit, F.lit(i))
-    return F.coalesce(numeric, branches)
+    return F.coalesce(numeric, F.try_element_at(_month_lookup(), F.lower(text)))
 
 
 def lenient_timestamp(c) -> Column:
@@ -58,11 +61,9 @@ def lenient_timestamp(c) -> Column:
     year = F.regexp_extract(text, _DATE_PATTERN, 1)
     month = _month_number(F.regexp_extract(text, _DATE_PATTERN, 2))
     day = F.regexp_extract(text, _DATE_PATTERN, 3)
-    canonical = F.concat_ws(
-        "-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0")
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd"))
-    return F.when(text.rlike(_DATE_PATTERN) & month.isNotNull(), parsed)
+    canonical = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
+    # A text that does not match gives empty pieces, which fail the strict parse.
+    return F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd"))
 
 
 def lenient_date(c) -> Column:
@@ -115,4 +116,4 @@ def day_key(c) -> Column:
 def folder_day(c, area: str) -> Column:
     """The day folder 'yyyy-MM-dd' after '<area>/' in a delivered file path, as a date."""
     text = F.regexp_extract(_col(c), area + r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
