@@ -9,6 +9,8 @@ tables of one folder and return the resulting table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,6 +301,67 @@ def gold_user_profiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table("gold", "user_profiles_enriched")
 
 
+# ---------------------------------------------------------------------------
+# Incremental silver sales: only files not processed before
+# ---------------------------------------------------------------------------
+
+
+def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(ledger)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def incremental_silver_table(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of every committed batch under ``root``.
+
+    A batch is committed once its files are in the ledger; rows of a batch
+    whose run stopped before that are never read.
+    """
+    ledger = _read_ledger(spark, f"{root}/_files")
+    if ledger is None:
+        return spark.createDataFrame([], schemas.SILVER_SALES)
+    rows = spark.read.parquet(f"{root}/sales")
+    committed = ledger.select("batch_id").distinct()
+    return rows.join(committed, "batch_id", "left_semi").select(*SILVER_SALES_COLUMNS)
+
+
+def run_silver_sales_incremental(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
+    """Clean and append the rows of delivered files no completed run has processed.
+
+    Rows go to a new batch partition first; then one ledger file records each
+    processed file with the rows it produced, which commits the batch. A run
+    stopped at any point leaves either a committed batch or an invisible one,
+    so a restart neither skips nor repeats a file.
+    """
+    session.prepare(spark)
+    ledger_path = f"{root}/_files"
+    ledger = _read_ledger(spark, ledger_path)
+    new = bronze if ledger is None else bronze.join(ledger.select("source_file"), "source_file", "left_anti")
+    batch_id = uuid.uuid4().hex
+    rows = (
+        clean_sales(new.select(*SALES_COLUMNS, "source_file"))
+        .withColumn("purchase_day", F.to_date("purchase_date"))
+        .withColumn("batch_id", F.lit(batch_id))
+    )
+    rows.write.mode("append").partitionBy("purchase_day", "batch_id").parquet(f"{root}/sales")
+    produced = new.groupBy("source_file").agg(
+        F.count(F.when(parse_price("Price").isNotNull(), 1)).alias("rows")
+    )
+    produced.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(ledger_path)
+    return incremental_silver_table(spark, root)
+
+
+def silver_sales_incremental_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental run over all delivered files into an empty target."""
+    return run_silver_sales_incremental(
+        spark, _bronze_sales(spark, tables_dir), session.fresh_folder(spark, "incremental")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the queries return, used by the
 # tests over the delivered tables registered as views under their names.
