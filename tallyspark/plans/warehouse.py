@@ -9,6 +9,7 @@ tables of one folder and return the resulting table.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from ..functions.parsing import (
     strip_space,
 )
 from ..operators.joins import left_join_null_safe_keys
+from ..sources import files
 from ..sources.tables import Tables
 
 SALES_COLUMNS = [f.name for f in schemas.BRONZE_SALES.fields]
@@ -214,6 +216,43 @@ def daily_refresh(
     return wh.table("gold", "user_profiles_enriched")
 
 
+# ---------------------------------------------------------------------------
+# Delivered files
+# ---------------------------------------------------------------------------
+
+
+def _relative_source(prefix: str) -> F.Column:
+    """The delivered file's path from the prefix's last folder on, e.g. 'sales/<day>/<file>.csv'."""
+    area = prefix.rstrip("/").rsplit("/", 1)[-1]
+    return F.regexp_extract(F.col("_metadata.file_path"), "(" + re.escape(area) + "/.*)$", 1)
+
+
+def read_delivered_sales(spark: SparkSession, prefix: str) -> DataFrame:
+    """Every sales CSV file under ``prefix`` (nested day folders included), as text."""
+    df = files.read_csv_declared(spark, prefix, schemas.BRONZE_SALES)
+    return df.select(*SALES_COLUMNS, _relative_source(prefix).alias("source_file"))
+
+
+def read_delivered_customers(spark: SparkSession, prefix: str) -> DataFrame:
+    """Every customer CSV file under ``prefix``, as text."""
+    df = files.read_csv_declared(spark, prefix, schemas.BRONZE_CUSTOMERS)
+    return df.select(*CUSTOMER_COLUMNS, _relative_source(prefix).alias("source_file"))
+
+
+def daily_refresh_from_files(
+    wh: Warehouse, sales_prefix: str, customers_prefix: str, profiles_location: str, sales_mode: str = "append"
+) -> DataFrame:
+    """The daily refresh reading the delivered CSV and JSON Lines files."""
+    spark = wh.spark
+    return daily_refresh(
+        wh,
+        read_delivered_sales(spark, sales_prefix),
+        read_delivered_customers(spark, customers_prefix),
+        profiles_location,
+        sales_mode=sales_mode,
+    )
+
+
 # ---------------------------------------------------------------------------
 # Queries over the delivered tables of one folder
 # ---------------------------------------------------------------------------

@@ -57,12 +57,7 @@ def read_csv_declared(
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a table dump with header names and inferred column types."""
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("inferSchema", "true")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
-    )
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
