@@ -71,3 +71,32 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def unique_name(label: str) -> str:
     """A catalog-safe name that no earlier run used."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas-backed steps).
+
+    Deployments normally pass the package with ``--py-files``; when the
+    workers cannot see it yet, a zip of the installed package is added to the
+    session once, and Spark copies it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tallyspark-pkg-"), "tallyspark.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _dirs, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(key)
