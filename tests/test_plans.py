@@ -58,4 +58,5 @@ def test_day_range_reads_only_its_partitions(spark):
     df = warehouse.sales_between_days(wh.table("silver", "sales"), "2022-08-09", "2022-08-11")
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(purchase_day" in plan
-    assert "purchase_day <= 2022-08-11" in plan
+    # only the three requested day folders are listed
+    assert "InMemoryFileIndex(3 paths)" in plan
