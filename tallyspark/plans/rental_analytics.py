@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators.joins import broadcast_if_small
 from ..operators.quantiles import exact_median
 from ..sources.tables import Tables
 
@@ -53,7 +52,7 @@ def payments_with_film(payment: DataFrame, rental: DataFrame, inventory: DataFra
     return (
         distinct_payments(payment)
         .join(r, "rental_id")
-        .join(broadcast_if_small(inv), "inventory_id")
+        .join(inv, "inventory_id")
     )
 
 
@@ -69,7 +68,7 @@ def rentals_per_film_id(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Distinct rentals of each film's copies; films without rentals absent."""
     return (
         distinct_rentals(rental.select("rental_id", "inventory_id"))
-        .join(broadcast_if_small(inventory.select("inventory_id", "film_id")), "inventory_id")
+        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("film_id")
         .agg(F.count(F.lit(1)).alias("rentals"))
     )
@@ -102,7 +101,7 @@ def _category_payments(t: Tables) -> DataFrame:
         F.sum("amount").alias("revenue")
     )
     fc = t("film_category", "film_id", "category_id").distinct()
-    cat = broadcast_if_small(t("category", "category_id", "name"))
+    cat = t("category", "category_id", "name")
     return per_film_day.join(fc, "film_id").join(cat, "category_id")
 
 
@@ -141,8 +140,8 @@ def store_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _known_rentals(t: Tables, columns: list[str]) -> DataFrame:
     """Distinct rentals whose copy and film are known, with the film's columns."""
     r = distinct_rentals(t("rental", "rental_id", *columns))
-    inv = broadcast_if_small(t("inventory", "inventory_id", "film_id"))
-    film = broadcast_if_small(t("film", "film_id", "rental_duration", "rating"))
+    inv = t("inventory", "inventory_id", "film_id")
+    film = t("film", "film_id", "rental_duration", "rating")
     return r.join(inv, "inventory_id").join(film, "film_id")
 
 
@@ -283,7 +282,7 @@ def top_films_per_category(spark: SparkSession, tables_dir: str, k: int = 5) ->
     t = _tables(spark, tables_dir)
     counts = rentals_per_film_id(t("rental", "rental_id", "inventory_id"), t("inventory"))
     fc = t("film_category", "film_id", "category_id").distinct()
-    cat = broadcast_if_small(t("category", "category_id"))
+    cat = t("category", "category_id")
     w = Window.partitionBy("category_id").orderBy(F.desc("rentals"), F.asc("film_id"))
     return (
         counts.join(fc, "film_id")
@@ -321,7 +320,7 @@ def rental_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_film_renters(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per rented film (HyperLogLog++, mergeable)."""
     t = _tables(spark, tables_dir)
-    inv = broadcast_if_small(t("inventory", "inventory_id", "film_id"))
+    inv = t("inventory", "inventory_id", "film_id")
     return (
         t("rental", "inventory_id", "customer_id")
         .join(inv, "inventory_id")

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators.joins import broadcast_if_small
 from ..sources.tables import Tables
 
 MONEY = "decimal(15,2)"
@@ -61,7 +60,7 @@ def _film_multiplicity(film: DataFrame) -> DataFrame:
 def films_per_category_by_id(film_category: DataFrame, category: DataFrame) -> DataFrame:
     """Films per category id, named by an inner join; largest first, ties by id."""
     counts = film_category.groupBy("category_id").agg(F.count("film_id").alias("count_films"))
-    cat = broadcast_if_small(category.select("category_id", "name"))
+    cat = category.select("category_id", "name")
     return (
         counts.join(cat, "category_id")
         .orderBy(F.desc("count_films"), F.asc("category_id"))
@@ -71,7 +70,7 @@ def films_per_category_by_id(film_category: DataFrame, category: DataFrame) -> D
 
 def films_per_category_by_name(film_category: DataFrame, category: DataFrame) -> DataFrame:
     """Films per category name after a left join: namesakes merge, unknown ids give NULL."""
-    cat = broadcast_if_small(category.select("category_id", "name"))
+    cat = category.select("category_id", "name")
     return (
         film_category.select("category_id")
         .join(cat, "category_id", "left")
@@ -201,7 +200,7 @@ def top_category_by_revenue_inner(
 ) -> DataFrame:
     """Name of the category with the most payments over inner joins; ties by name."""
     per_film = _payment_sum_per_film(payment, rental, inventory)
-    cat = broadcast_if_small(category.select("category_id", "name"))
+    cat = category.select("category_id", "name")
     return (
         film_category.select("film_id", "category_id")
         .join(per_film, "film_id")
@@ -231,7 +230,7 @@ def top_category_by_revenue_outer(
     # Each payment row fans out to: rental rows of its rental_id, copies of
     # each rental, film rows of the copy's film, film_category rows of the film
     # and category rows of each category id. Aggregate per key, then multiply.
-    cat = broadcast_if_small(category.select("category_id", F.col("name").alias("category_name")))
+    cat = category.select("category_id", F.col("name").alias("category_name"))
     cats_per_film = (
         film_category.select("film_id", "category_id")
         .join(cat, "category_id", "left")
@@ -370,7 +369,7 @@ def top_actors_in_category_per_name(
     cat = category.where(F.col("name").isin(list(names))).select("category_id")
     per_film = (
         film_category.select("film_id", "category_id")
-        .join(broadcast_if_small(cat), "category_id")
+        .join(cat, "category_id")
         .groupBy("film_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .join(_film_multiplicity(film), "film_id", "left")

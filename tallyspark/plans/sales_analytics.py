@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions.parsing import folder_day, lenient_timestamp, parse_price, price_is_valid, strip_space
-from ..operators.joins import broadcast_if_small, left_join_null_safe_keys
+from ..operators.joins import left_join_null_safe_keys
 from ..operators.quantiles import exact_median
 from ..sources.tables import Tables
 from . import customers as customer_history
@@ -228,7 +228,7 @@ def demand_trend(daily: DataFrame, first_day: str = TREND_FIRST_DAY, days: int =
 
 def revenue_per_state(silver: DataFrame, latest: DataFrame) -> DataFrame:
     """Sales joined to each customer's latest row; no match, NULL id or NULL state go to NULL."""
-    states = broadcast_if_small(latest.select("client_id", "state"))
+    states = latest.select("client_id", "state")
     joined = left_join_null_safe_keys(silver.select("client_id", "price"), states, "client_id")
     return joined.groupBy("state").agg(
         F.count(F.lit(1)).alias("sales"),

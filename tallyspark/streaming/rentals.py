@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import session
-from ..operators.joins import broadcast_if_small
 from ..plans.rental_analytics import distinct_rentals
 from .sinks import batch_partitioned_writer
 
@@ -44,7 +43,7 @@ def start_hourly_rentals(
 ) -> list[StreamingQuery]:
     """Start the on-time count query and the late-row query; returns both."""
     session.prepare(spark)
-    stores = broadcast_if_small(inventory.select("inventory_id", "store_id"))
+    stores = inventory.select("inventory_id", "store_id")
     rows = rentals.join(stores, "inventory_id").withColumn("hour_start", F.date_trunc("hour", "rental_date"))
     deadline = F.col("hour_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {ALLOWED_LATENESS}")
     on_time = F.col("last_update") <= deadline
@@ -86,9 +85,9 @@ def payment_categories(
 ) -> DataFrame:
     """Static lookup: the categories each rental_id's film belongs to."""
     r = distinct_rentals(rental.select("rental_id", "inventory_id"))
-    inv = broadcast_if_small(inventory.select("inventory_id", "film_id"))
+    inv = inventory.select("inventory_id", "film_id")
     fc = film_category.select("film_id", "category_id").distinct()
-    cat = broadcast_if_small(category.select("category_id"))
+    cat = category.select("category_id")
     return r.join(inv, "inventory_id").join(fc.join(cat, "category_id"), "film_id").select("rental_id", "category_id")
 
 
