@@ -1,0 +1,104 @@
+"""Small relational building blocks the jobs are written with.
+
+Each helper is one Spark call with the choice that keeps results right made
+explicit: NULL placement in sorts, a tie-break in top-k, safe casts, exact
+equality, lookups that win over base values only when present.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep the keys of ``mapping``, renamed to its values, in mapping order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def project_derive(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add or replace one computed column."""
+    return df.withColumn(name, expr)
+
+
+def filter_castable(df: DataFrame, col: str, type_name: str = "double") -> DataFrame:
+    """Rows whose text casts to ``type_name``; others are dropped, not repaired."""
+    return df.where(F.col(col).try_cast(type_name).isNotNull())
+
+
+def filter_null(df: DataFrame, col: str, is_null: bool = True) -> DataFrame:
+    return df.where(F.col(col).isNull() if is_null else F.col(col).isNotNull())
+
+
+def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
+    return df.where(F.col(col) == F.lit(value))
+
+
+def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    return df.where(F.col(col).isin(list(values)))
+
+
+def filter_scalar_subquery(df: DataFrame, col: str, sub: DataFrame) -> DataFrame:
+    """Compare with a one-value subquery: no row matches nothing, several rows fail."""
+    return df.where(F.col(col) == sub.scalar())
+
+
+def sql_with(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL (CTEs, derived tables) over DataFrames passed by name."""
+    return spark.sql(query, **frames)
+
+
+def join_chain(base: DataFrame, steps: Sequence[tuple[DataFrame, str | Sequence[str], str]]) -> DataFrame:
+    """Successive joins ``(frame, on, how)``; each frame should carry only the columns needed."""
+    out = base
+    for frame, on, how in steps:
+        out = out.join(frame, on, how)
+    return out
+
+
+def join_enrich(base: DataFrame, lookup: DataFrame, on: str, prefer: Sequence[str], add: Sequence[str]) -> DataFrame:
+    """Left join where a non-NULL lookup value of each ``prefer`` column wins over the base value."""
+    renamed = lookup.select(
+        F.col(on).alias("_lookup_key"),
+        *[F.col(c).alias(f"_lookup_{c}") for c in prefer],
+        *[F.col(c) for c in add if c not in prefer],
+    )
+    joined = base.join(renamed, base[on] == renamed["_lookup_key"], "left")
+    cols = [F.coalesce(F.col(f"_lookup_{c}"), base[c]).alias(c) if c in prefer else base[c] for c in base.columns]
+    return joined.select(*cols, *[F.col(c) for c in add if c not in prefer])
+
+
+def count_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per group; a NULL key is a group of its own."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
+def count_non_null(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(col).alias(f"count_{col}"))
+
+
+def sum_by(df: DataFrame, keys: Sequence[str], col: str, type_name: str = "decimal(15,2)") -> DataFrame:
+    return df.groupBy(*keys).agg(F.sum(col).cast(type_name).alias(f"sum_{col}"))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]], nulls_last: bool = True) -> DataFrame:
+    """Global sort on (column, ascending) pairs with explicit NULL placement."""
+    order = []
+    for name, ascending in keys:
+        c = F.col(name)
+        if ascending:
+            order.append(c.asc_nulls_last() if nulls_last else c.asc_nulls_first())
+        else:
+            order.append(c.desc_nulls_last() if nulls_last else c.desc_nulls_first())
+    return df.orderBy(*order)
+
+
+def top_k(df: DataFrame, by: str, k: int, tiebreak: str, descending: bool = True) -> DataFrame:
+    """The k rows with the largest (or smallest) ``by``, ties broken by ``tiebreak`` ascending.
+
+    Planned as a take-ordered limit: every task keeps only its own k rows.
+    """
+    first = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_last()
+    return df.orderBy(first, F.col(tiebreak).asc_nulls_last()).limit(k)

@@ -1,0 +1,40 @@
+"""The relational helpers on small built rows, including NULLs and repeats."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallyspark.operators import relational as R
+
+
+def test_filters_and_projections(spark):
+    df = spark.createDataFrame([("1", "12.5"), ("2", "12$"), ("3", None), ("3", "7")], "id string, price string")
+    assert R.filter_castable(df, "price").count() == 2
+    assert R.filter_null(df, "price").count() == 1
+    assert R.filter_in(df, "id", ["1", "3"]).count() == 3
+    assert R.filter_equals(df, "id", "3").count() == 2
+    assert R.project_rename(df, {"price": "p", "id": "k"}).columns == ["p", "k"]
+    assert R.count_rows(df, ["id"]).where("id = '3'").first()["count"] == 2
+    assert R.count_non_null(df, ["id"], "price").where("id = '3'").first()["count_price"] == 1
+
+
+def test_scalar_subquery(spark):
+    df = spark.createDataFrame([(1,), (2,)], "c long")
+    one = spark.createDataFrame([(2,)], "c long")
+    none = spark.createDataFrame([], "c long")
+    two = spark.createDataFrame([(1,), (2,)], "c long")
+    assert R.filter_scalar_subquery(df, "c", one).count() == 1
+    assert R.filter_scalar_subquery(df, "c", none).count() == 0
+    with pytest.raises(Exception):
+        R.filter_scalar_subquery(df, "c", two).count()
+
+
+def test_enrich_and_top_k(spark):
+    base = spark.createDataFrame([(1, "a", "CA"), (2, "b", "NY"), (3, "c", None)], "k long, name string, state string")
+    look = spark.createDataFrame([(1, None, "WA", "x"), (2, "", None, "y"), (2, "B", None, "z")], "k long, name string, state string, extra string")
+    rows = sorted(R.join_enrich(base, look, "k", ["name", "state"], ["extra"]).collect())
+    assert [tuple(r) for r in rows] == [(1, "a", "WA", "x"), (2, "", "NY", "y"), (2, "B", "NY", "z"), (3, "c", None, None)]
+    scores = spark.createDataFrame([(1, 5), (2, 5), (3, 9), (4, None)], "id long, n long")
+    assert [r.id for r in R.top_k(scores, "n", 3, "id").collect()] == [3, 1, 2]
+    ordered = R.sort_rows(scores, [("n", False), ("id", True)])
+    assert [r.id for r in ordered.collect()] == [3, 1, 2, 4]
