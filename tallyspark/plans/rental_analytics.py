@@ -46,14 +46,20 @@ def as_of_ts():
 
 
 def payments_with_film(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Distinct payments that reach a film: payment columns plus film_id and store_id."""
+    """Distinct payments that reach a film: payment columns plus film_id and store_id.
+
+    Payments are shuffled once, on rental_id: copies share their rental_id, so
+    removing them inside that partitioning needs no second shuffle, and the
+    join with the rentals (deduplicated on the same key) reuses it too.
+    """
     r = distinct_rentals(rental.select("rental_id", "inventory_id"))
     inv = inventory.select("inventory_id", "film_id", "store_id")
-    return (
-        distinct_payments(payment)
-        .join(r, "rental_id")
-        .join(inv, "inventory_id")
+    p = (
+        payment.where(F.col("rental_id").isNotNull())
+        .repartition("rental_id")
+        .dropDuplicates(["rental_id", "payment_id"])
     )
+    return p.join(r, "rental_id").join(inv, "inventory_id")
 
 
 def revenue_per_film_id(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
