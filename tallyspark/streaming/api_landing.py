@@ -115,7 +115,8 @@ def _emit(feed: str, day: str, outcome: str, detail) -> pd.DataFrame:
                     _text(rec.get("client")), _text(rec.get("purchase_date")), _text(rec.get("product")),
                     _price(rec.get("price")), None,
                 ))
-    return pd.DataFrame(rows, columns=[f.name for f in OUTPUT.fields])
+    out = pd.DataFrame(rows, columns=[f.name for f in OUTPUT.fields])
+    return out.astype({"page": "Int32", "item": "Int32", "price": "float64"})
 
 
 def land_feed_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
