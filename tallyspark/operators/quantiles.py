@@ -24,9 +24,16 @@ def ranked_values(df: DataFrame, groups: Sequence[str], value: str, partitions:
     Repeated values are collapsed first with map-side partial aggregation.
     """
     groups = list(groups)
-    spark = df.sparkSession
+    return _ranked(_counted(df, groups, value), groups, value, partitions)
+
+
+def _counted(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
+
+
+def _ranked(counted: DataFrame, groups: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    spark = counted.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
     ordered = counted.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in groups], F.col(value).asc())
     tagged = ordered.withColumn("_pid", F.spark_partition_id())
     # Rows of each group inside each partition: at most partitions x groups rows.
@@ -56,9 +63,10 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
     NULL values are ignored; groups with only NULL values are absent.
     """
     groups = list(groups)
-    clean = df.where(F.col(value).isNotNull())
-    ranks = ranked_values(clean, groups, value)
-    sizes = clean.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    counted = _counted(df, groups, value)
+    ranks = _ranked(counted, groups, value)
+    # Group sizes come from the same pre-aggregated rows, whose shuffle Spark reuses.
+    sizes = counted.groupBy(*groups).agg(F.sum("c").alias("_n"))
     joined = ranks.alias("r").join(
         sizes.alias("s"), on=[F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
     )
@@ -76,9 +84,9 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
 def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float, out: str) -> DataFrame:
     """Per group: the smallest value v such that at least q*n values are <= v."""
     groups = list(groups)
-    clean = df.where(F.col(value).isNotNull())
-    ranks = ranked_values(clean, groups, value)
-    sizes = clean.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    counted = _counted(df, groups, value)
+    ranks = _ranked(counted, groups, value)
+    sizes = counted.groupBy(*groups).agg(F.sum("c").alias("_n"))
     joined = ranks.alias("r").join(
         sizes.alias("s"), on=[F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
     )

@@ -3,9 +3,11 @@
 Components and degrees of separation never build the actor-actor edge list:
 they iterate over the bipartite actor-film graph (distinct film_actor rows),
 so a film with a huge cast costs its cast size per step, not its square.
-Each step is a join plus a grouped min; the loop stops when nothing changes,
-and lineage is cut with ``checkpoint()`` into the shared checkpoint folder
-every few steps.
+Each step is a join plus a grouped min; the loop stops when nothing changes.
+Every step's result is written with ``checkpoint()`` into the shared
+checkpoint folder: a step reads the previous labels twice, so without cutting
+lineage the plan would double in size with every step, and a lost executor
+would recompute all earlier steps.
 
 PageRank needs each actor's number of distinct neighbours and shares rank
 along distinct edges, so it runs over the distinct co-star pairs.
@@ -20,7 +22,7 @@ from .. import session
 from ..sources.tables import Tables
 from .rental_analytics import actor_pairs
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 1
 
 
 def _checkpointed(df: DataFrame, step: int) -> DataFrame:
