@@ -80,7 +80,12 @@ def decide(responses: list[dict]) -> tuple[str, object]:
             return "done", read
         if status != 200:
             return "failed", f"page {page}: status {status}"
-        items = json.loads(chosen["body"])
+        try:
+            items = json.loads(chosen["body"]) if chosen["body"] is not None else None
+        except ValueError:
+            items = None
+        if not isinstance(items, list):
+            return "failed", f"page {page}: body is not a JSON array"
         if not items:
             return "done", read
         read.append((page, items))
@@ -142,7 +147,9 @@ def land_feed_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         state.update((json.dumps(seen), False))
         return
     state.update(("[]", True))
-    yield _emit(feed, day, outcome, detail)
+    out = _emit(feed, day, outcome, detail)
+    if len(out):
+        yield out
 
 
 def start_api_landing(

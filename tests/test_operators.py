@@ -126,3 +126,22 @@ def test_approximate_reports_within_bounds(spark):
             lo, hi = exact(max(q - 0.01, 0.0)), exact(min(q + 0.01, 1.0))
             assert lo <= got <= hi
     silver.unpersist()
+
+
+def test_approx_film_renters_within_bounds(spark):
+    from tallyspark.plans import rental_analytics
+
+    folder = tables_dir("sf0.01")
+    rental = spark.read.parquet(f"{folder}/rental.parquet")
+    inventory = spark.read.parquet(f"{folder}/inventory.parquet")
+    exact = {
+        r.film_id: r.n
+        for r in rental.join(inventory, "inventory_id")
+        .groupBy("film_id")
+        .agg(F.countDistinct("customer_id").alias("n"))
+        .collect()
+    }
+    approx = {r.film_id: r.approx_renters for r in rental_analytics.approx_film_renters(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for film, n in exact.items():
+        assert abs(approx[film] - n) <= 0.05 * n
