@@ -86,8 +86,10 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def write_avro(df: DataFrame, path: str, avro_schema: str, mode: str = "overwrite", partition_by=None) -> None:
-    writer = df.write.mode(mode).format(AVRO_FORMAT).option("avroSchema", avro_schema)
+def write_avro(
+    df: DataFrame, path: str, avro_schema: str, mode: str = "overwrite", partition_by=None, options=None
+) -> None:
+    writer = df.write.mode(mode).format(AVRO_FORMAT).option("avroSchema", avro_schema).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
