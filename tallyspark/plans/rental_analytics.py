@@ -339,9 +339,14 @@ def approx_film_renters(spark: SparkSession, tables_dir: str, rsd: float = 0.01)
 # Reference SQL (DuckDB dialect) over the delivered tables.
 # ---------------------------------------------------------------------------
 
+# Distinct rentals and payments with UTC wall-clock timestamps, and the
+# payments that reach a film.
 _DISTINCT_SQL = """
-r AS (SELECT DISTINCT * FROM rental),
-p AS (SELECT DISTINCT * FROM payment),
+r AS (SELECT DISTINCT rental_id, timezone('UTC', rental_date) AS rental_date, inventory_id, customer_id,
+                      timezone('UTC', return_date) AS return_date, staff_id,
+                      timezone('UTC', last_update) AS last_update FROM rental),
+p AS (SELECT DISTINCT payment_id, customer_id, staff_id, rental_id, amount,
+                      timezone('UTC', payment_date) AS payment_date FROM payment),
 pf AS (SELECT p.*, i.film_id, i.store_id FROM p JOIN r ON p.rental_id = r.rental_id
        JOIN inventory i ON r.inventory_id = i.inventory_id)
 """
@@ -391,11 +396,11 @@ WITH {_DISTINCT_SQL},
 k AS (SELECT r.*, i.film_id, r.rental_date + f.rental_duration * INTERVAL 1 DAY AS due_date
       FROM r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON f.film_id = i.film_id)
 SELECT rental_id, customer_id, film_id, due_date, return_date,
-       CAST(floor((epoch_us(COALESCE(return_date, TIMESTAMPTZ '2022-09-01 00:00:00+00')) - epoch_us(due_date))
+       CAST(floor((epoch_us(COALESCE(return_date, TIMESTAMP '2022-09-01 00:00:00')) - epoch_us(due_date))
                   / 86400000000.0) AS INTEGER) AS days_overdue
 FROM k
 WHERE (return_date IS NOT NULL AND return_date > due_date)
-   OR (return_date IS NULL AND due_date < TIMESTAMPTZ '2022-09-01 00:00:00+00')
+   OR (return_date IS NULL AND due_date < TIMESTAMP '2022-09-01 00:00:00')
 """
 
 CUSTOMER_RENTAL_SUMMARY_SQL = f"""
@@ -404,7 +409,7 @@ c AS (SELECT customer_id, COUNT(*) AS rentals, MIN(rental_date) AS first_rental,
       FROM r GROUP BY 1),
 pp AS (SELECT customer_id, SUM(amount) AS total_paid FROM p GROUP BY 1)
 SELECT c.customer_id, rentals, first_rental, last_rental,
-       CAST(floor((epoch_us(TIMESTAMPTZ '2022-09-01 00:00:00+00') - epoch_us(last_rental)) / 86400000000.0) AS INTEGER)
+       CAST(floor((epoch_us(TIMESTAMP '2022-09-01 00:00:00') - epoch_us(last_rental)) / 86400000000.0) AS INTEGER)
          AS recency_days,
        CAST(COALESCE(total_paid, 0) AS DECIMAL(15,2)) AS total_paid
 FROM c LEFT JOIN pp ON c.customer_id = pp.customer_id
@@ -413,8 +418,8 @@ FROM c LEFT JOIN pp ON c.customer_id = pp.customer_id
 INVENTORY_UTILIZATION_SQL = f"""
 WITH {_DISTINCT_SQL},
 u AS (SELECT inventory_id, COUNT(*) AS rentals,
-             SUM((epoch_us(LEAST(COALESCE(return_date, TIMESTAMPTZ '2022-09-01 00:00:00+00'),
-                                 TIMESTAMPTZ '2022-09-01 00:00:00+00')) - epoch_us(rental_date)) / 86400000000.0)
+             SUM((epoch_us(LEAST(COALESCE(return_date, TIMESTAMP '2022-09-01 00:00:00'),
+                                 TIMESTAMP '2022-09-01 00:00:00')) - epoch_us(rental_date)) / 86400000000.0)
                AS rented_days
       FROM r GROUP BY 1)
 SELECT i.inventory_id, i.film_id, COALESCE(u.rentals, 0) AS rentals, COALESCE(u.rented_days, 0.0) AS rented_days,
@@ -430,12 +435,12 @@ HAVING COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM rental r WHERE r.inventory_i
 """
 
 UNPAID_RENTALS_SQL = """
-SELECT DISTINCT rental_id, rental_date, customer_id FROM rental r
+SELECT DISTINCT rental_id, timezone('UTC', rental_date) AS rental_date, customer_id FROM rental r
 WHERE NOT EXISTS (SELECT 1 FROM payment p WHERE p.rental_id = r.rental_id)
 """
 
 ORPHAN_PAYMENTS_SQL = """
-SELECT DISTINCT payment_id, rental_id, amount, payment_date,
+SELECT DISTINCT payment_id, rental_id, amount, timezone('UTC', payment_date) AS payment_date,
        CASE WHEN rental_id IS NULL THEN 'no_rental_id' ELSE 'unknown_rental' END AS reason
 FROM payment p
 WHERE rental_id IS NULL OR NOT EXISTS (SELECT 1 FROM rental r WHERE r.rental_id = p.rental_id)
