@@ -155,7 +155,10 @@ def run_silver_sales(wh: Warehouse, mode: str = "append") -> str:
         schemas.SILVER_SALES_BY_DAY,
         partition_by=["purchase_day"],
     )
-    rows = clean_sales(bronze).withColumn("purchase_day", F.to_date("purchase_date"))
+    # Rebalance on the partition column: adaptive execution splits a busy day
+    # over several tasks and merges quiet ones, so each day gets a few
+    # well-sized files instead of one file per input task.
+    rows = clean_sales(bronze).withColumn("purchase_day", F.to_date("purchase_date")).hint("rebalance", "purchase_day")
     name = wh.insert("silver", "sales", rows, overwrite=(mode == "overwrite"))
     wh.replace("silver", "sales_quarantine", rejected_sales(bronze))
     return name
@@ -385,6 +388,7 @@ def run_silver_sales_incremental(spark: SparkSession, bronze: DataFrame, root: s
         clean_sales(new.select(*SALES_COLUMNS, "source_file"))
         .withColumn("purchase_day", F.to_date("purchase_date"))
         .withColumn("batch_id", F.lit(batch_id))
+        .hint("rebalance", "purchase_day")
     )
     rows.write.mode("append").partitionBy("purchase_day", "batch_id").parquet(f"{root}/sales")
     produced = new.groupBy("source_file").agg(
