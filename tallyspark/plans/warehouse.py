@@ -261,14 +261,15 @@ def daily_refresh_from_files(
 # ---------------------------------------------------------------------------
 
 
-def _bronze_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_sales_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered bronze sales rows of a folder, with their source file."""
     return Tables(spark, tables_dir)("bronze_sales", *SALES_COLUMNS, "source_file")
 
 
 def silver_sales_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver sales rows computed lazily from delivered bronze sales (no write)."""
     session.prepare(spark)
-    return clean_sales(_bronze_sales(spark, tables_dir))
+    return clean_sales(bronze_sales_frame(spark, tables_dir))
 
 
 def silver_customers_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +285,7 @@ def silver_profiles_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _silver_sales_warehouse(spark: SparkSession, tables_dir: str, mode: str = "append") -> Warehouse:
     wh = Warehouse.fresh(spark, "sales")
-    load_bronze_sales(wh, _bronze_sales(spark, tables_dir))
+    load_bronze_sales(wh, bronze_sales_frame(spark, tables_dir))
     run_silver_sales(wh, mode=mode)
     return wh
 
@@ -401,7 +402,7 @@ def run_silver_sales_incremental(spark: SparkSession, bronze: DataFrame, root: s
 def silver_sales_incremental_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental run over all delivered files into an empty target."""
     return run_silver_sales_incremental(
-        spark, _bronze_sales(spark, tables_dir), session.fresh_folder(spark, "incremental")
+        spark, bronze_sales_frame(spark, tables_dir), session.fresh_folder(spark, "incremental")
     )
 
 

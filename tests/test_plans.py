@@ -53,7 +53,7 @@ def test_top_per_group_limits_before_shuffle(spark):
 
 def test_day_range_reads_only_its_partitions(spark):
     wh = Warehouse.fresh(spark, "plan")
-    warehouse.load_bronze_sales(wh, warehouse._bronze_sales(spark, tables_dir("sf0.001")))
+    warehouse.load_bronze_sales(wh, warehouse.bronze_sales_frame(spark, tables_dir("sf0.001")))
     warehouse.run_silver_sales(wh)
     df = warehouse.sales_between_days(wh.table("silver", "sales"), "2022-08-09", "2022-08-11")
     plan = plan_of(df)
