@@ -395,7 +395,9 @@ def run_silver_sales_incremental(spark: SparkSession, bronze: DataFrame, root: s
     produced = new.groupBy("source_file").agg(
         F.count(F.when(parse_price("Price").isNotNull(), 1)).alias("rows")
     )
-    produced.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(ledger_path)
+    # One ledger file per batch, so the batch is recorded whole or not at all;
+    # the counting itself stays parallel, only the few result rows meet in one task.
+    produced.withColumn("batch_id", F.lit(batch_id)).repartition(1).write.mode("append").parquet(ledger_path)
     return incremental_silver_table(spark, root)
 
 
