@@ -149,3 +149,18 @@ def test_backfill_resume_matches_clean_run(spark, scratch):
     )
     assert done == [["2022-08-10"], ["2022-08-11"]]  # the finished day is not redone
     assert sorted(map(tuple, resumed.collect())) == expected
+
+
+def test_publish_rerun_replaces_only_requested_days(spark, scratch):
+    log = _log(spark, LOG + [
+        ("ok", "2022-08-10", 1, 1, 200, _page(REC_B)),
+        ("ok", "2022-08-10", 2, 1, 404, "{}"),
+    ])
+    base = f"{scratch}/published"
+    ingest.backfill_sales_csv_publish(spark, log, "2022-08-09", "2022-08-10", f"{scratch}/run1", base)
+    # the API now has nothing for the 10th; only that day is published again
+    later = _log(spark, [("ok", "2022-08-10", 1, 1, 404, "{}")])
+    rows = ingest.backfill_sales_csv_publish(spark, later, "2022-08-10", "2022-08-10", f"{scratch}/run2", base)
+    days = sorted({str(r.ingest_date) for r in rows.collect()})
+    assert days == ["2022-08-09"]
+    assert rows.where(F.col("ingest_date") == "2022-08-09").count() == 6
