@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_root, ship_package
+from ..session import shared_root
 from ..sources.tables import read_table
-from .text_batches import bounded_slices, text_offsets, text_or_empty
+from .text_batches import bounded_slices, ready_workers, text_offsets, text_or_empty
 
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
@@ -144,7 +144,7 @@ def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> It
 def with_overlap(docs: DataFrame, benchmark: DataFrame, out: str, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` and a column ``out``: struct of n_words, hit word ``spans`` and benchmark ``items``."""
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     marked = None
     for block in benchmark_blocks(benchmark, block_words):
         shared = spark.sparkContext.broadcast(WindowSet(block))

@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import read_table
-from .text_batches import text_or_empty
+from .text_batches import ready_workers, text_or_empty
 
 TRIE_BYTES = 32_000_000
 Group = tuple[bytes, int | None, int]
@@ -139,7 +138,7 @@ def _batches(groups: Iterator[Group], digest: bool) -> Iterator[pa.RecordBatch]:
 
 def copy_groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """Texts with two rows or more: text_sha256, owner (the doc_id that stays), copies."""
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     prefer = {"largest": max, "smallest": min}[keep]
 
     def local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

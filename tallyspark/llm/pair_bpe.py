@@ -27,9 +27,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import read_table
-from .text_batches import bounded_slices, concat_arrays, text_or_empty, tokenizer_path
+from .text_batches import bounded_slices, concat_arrays, ready_workers, text_or_empty, tokenizer_path
 from .token_cache import TokenCache
 
 # The split of byte-level BPE into pre-tokens.
@@ -168,7 +167,7 @@ def _coder(shared) -> PairIndexBpe:
 
 
 def _shared_vocabulary(spark: SparkSession, tokenizer_file: str):
-    ship_package(spark)
+    ready_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         content = f.read()
     return spark.sparkContext.broadcast((hash(content), content))

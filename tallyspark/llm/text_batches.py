@@ -7,10 +7,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 SLICE_BYTES = 6_000_000
+# Texts that one task hands to Python at a time; both sides hold a copy of them.
+ARROW_BATCH = "8m"
+
+
+def ready_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and bound the batches of texts that they get."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH)
 
 
 def tokenizer_path(file: str) -> str:

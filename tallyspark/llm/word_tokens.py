@@ -14,12 +14,12 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from ..session import ship_package
+from .text_batches import ready_workers
 
 
 def shared_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     """The tokenizer's file, read where the job is submitted, for all executors."""
-    ship_package(spark)
+    ready_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         content = f.read()
     return spark.sparkContext.broadcast((hash(content), content))
