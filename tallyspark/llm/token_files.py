@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +97,18 @@ class SequenceWriter:
         self.docs = [(i, p - size) for i, p in self.docs[len(ended) :]]
 
 
+_encoders: dict[int, tuple[WordTokenizer, TokenCache]] = {}
+
+
+def _encoder(shared: Broadcast) -> tuple[WordTokenizer, TokenCache]:
+    """This Python worker's tokenizer and the tokens of words it met in earlier tasks."""
+    if shared.value[0] not in _encoders:
+        _encoders.clear()
+        tokenizer = WordTokenizer(shared.value[1])
+        _encoders[shared.value[0]] = tokenizer, TokenCache(tokenizer.ids)
+    return _encoders[shared.value[0]]
+
+
 def write_token_files(
     docs: DataFrame,
     tokenizer_file: str,
@@ -117,8 +130,7 @@ def write_token_files(
         first = next(batches, None)
         if first is None:
             return
-        encoder = WordTokenizer(tokenizer.value[1])
-        cache = TokenCache(encoder.ids)
+        encoder, cache = _encoder(tokenizer)
         top = max(end_id, encoder.library.get_vocab_size(with_added_tokens=True))
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)

@@ -8,15 +8,22 @@ word for the tokenizer itself to handle.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 
 import numpy as np
+import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from .pair_bpe import byte_letters
 from .text_batches import ready_workers
 
 
+CACHED_PIECES = 250_000
+
+
 def shared_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     """The tokenizer's file, read where the job is submitted, for all executors."""
     ready_workers(spark)
@@ -26,7 +33,12 @@ def shared_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
 
 
 class WordTokenizer:
-    """The ``tokenizers`` library applied to lists of words, on one thread."""
+    """The ``tokenizers`` library applied to lists of words, on one thread.
+
+    The library's whole chain costs several times its merges. Here a word is composed, put in
+    lower case and cut into pieces by the pattern in the tokenizer's file, and only pieces not seen lately are merged. Words
+    with a special token's string inside go through the whole chain.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -35,12 +47,37 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
+        spec = json.loads(tokenizer_json)
+        self.piece = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+        self.letters = dict(enumerate(byte_letters()))
+        self.pieces: dict[str, list[int]] = {}
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one run, and how many each word has."""
-        encoded = [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return np.fromiter((i for ids in encoded for i in ids), np.int32, int(counts.sum())), counts
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces = {}
+        found: list[int] = []
+        ends = [0]
+        for word in words:
+            if self.special.search(word):
+                found += self.library.encode(word, add_special_tokens=False).ids
+            else:
+                plain = word.lower() if word.isascii() else lower_letters(word)
+                for piece in self.piece.findall(plain):
+                    found += self.pieces.get(piece) or self._merged(piece)
+            ends.append(len(found))
+        return np.array(found, np.int32), np.diff(ends)
+
+    def _merged(self, piece: str) -> list[int]:
+        spelled = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self.pieces[piece] = [token.id for token in self.library.model.tokenize(spelled)]
+        return ids
+
+
+def lower_letters(word: str) -> str:
+    """The composed word with each character in lower case on its own, whatever stands around it."""
+    return "".join(map(str.lower, unicodedata.normalize("NFC", word)))
 
 
 def words_of(text: str) -> list[str]:
