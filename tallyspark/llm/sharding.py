@@ -2,7 +2,7 @@
 
 Documents with the same text are neighbours. They start on shards given by a hash of their ids.
 In each round, a group of neighbours votes for the shard that holds most of it, and its members
-ask to move there. A shard takes no more documents than its quota leaves room for. Documents of
+ask to move there. A shard takes no more documents than its quota leaves room for; who finds none stays. Documents of
 one group on one starting place move together, as one row with a count, so a text with any
 number of copies costs a bounded number of rows. A group larger than a shard votes for as many
 shards as its size needs.
