@@ -1,8 +1,5 @@
 """Join helpers that keep plans safe at scale.
 
-* ``broadcast_if_small`` broadcasts a side only after a bounded count proved
-  it small; otherwise Spark keeps its shuffle join (and AQE may still switch
-  to a broadcast at run time from real sizes).
 * ``left_join_null_safe_keys`` keeps NULL-keyed left rows out of the shuffle:
   they can never match, and when many rows share a NULL key they would all
   land in one task.
@@ -15,21 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows below which a dimension side is broadcast. A bounded count (it stops
-# after this many rows plus one) proves the bound before the hint is added.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only when its size is proven bounded."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def left_join_null_safe_keys(
     left: DataFrame,
     right: DataFrame,

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..operators import components
 from ..sources.tables import Tables
 from .rental_analytics import actor_pairs
 
@@ -33,35 +34,18 @@ def actor_film_edges(film_actor: DataFrame) -> DataFrame:
     return film_actor.select("actor_id", "film_id").distinct()
 
 
-def connected_components(film_actor: DataFrame, actor: DataFrame | None = None, max_steps: int = 1000) -> DataFrame:
+def connected_components(film_actor: DataFrame, actor: DataFrame | None = None) -> DataFrame:
     """Label every actor with the smallest actor_id of its co-star component.
 
-    Labels propagate actor -> film -> actor as minimum labels until no label
-    changes. Actors of ``actor`` without any film are their own component.
+    Actors and films are the nodes of one graph, so a large cast costs its size only.
+    Actors of ``actor`` without any film are their own component.
     """
-    spark = film_actor.sparkSession
-    session.shared_root(spark)
-    edges = actor_film_edges(film_actor).persist()
-    labels = edges.select("actor_id").distinct().withColumn("component_id", F.col("actor_id"))
-    labels = labels.checkpoint(eager=True)
-    for step in range(1, max_steps + 1):
-        film_label = edges.join(labels, "actor_id").groupBy("film_id").agg(F.min("component_id").alias("film_label"))
-        offered = edges.join(film_label, "film_id").groupBy("actor_id").agg(F.min("film_label").alias("offer"))
-        updated = labels.join(offered, "actor_id", "left").select(
-            "actor_id", F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id")
-        )
-        updated = _checkpointed(updated.persist(), step)
-        before = labels.select("actor_id", F.col("component_id").alias("before"))
-        changed = (
-            updated.join(before, "actor_id").where(F.col("component_id") != F.col("before")).limit(1).count()
-        )
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    edges.unpersist()
+    pairs = actor_film_edges(film_actor).where(F.col("actor_id").isNotNull() & F.col("film_id").isNotNull())
+    nodes = pairs.select(F.concat(F.lit("a"), "actor_id").alias("node"), F.concat(F.lit("f"), "film_id").alias("film"))
+    labels = components.connected_components(nodes)
+    labels = pairs.select("actor_id", F.concat(F.lit("a"), "actor_id").alias("node")).distinct().join(labels, "node")
+    smallest = labels.groupBy("component").agg(F.min("actor_id").alias("component_id"))
+    labels = labels.join(smallest, "component").select("actor_id", "component_id")
     if actor is not None:
         lone = actor.select("actor_id").distinct().join(labels.select("actor_id"), "actor_id", "left_anti")
         labels = labels.unionByName(lone.withColumn("component_id", F.col("actor_id")))
@@ -149,6 +133,8 @@ def pagerank(
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError("ranks did not converge")
     return ranks.select("actor_id", "rank", "degree")
 
 

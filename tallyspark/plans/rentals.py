@@ -408,15 +408,6 @@ def top_actors_in_category_df(
 # Reference SQL (DuckDB dialect) over the delivered tables.
 # ---------------------------------------------------------------------------
 
-# Films per category id, named by an inner join, ordered.
-FILMS_PER_CATEGORY_BY_ID_SQL = """
-SELECT c.name AS category_name, t.count_films
-FROM category c
-JOIN (SELECT category_id, COUNT(film_id) AS count_films FROM film_category GROUP BY category_id) t
-  ON c.category_id = t.category_id
-ORDER BY t.count_films DESC, c.category_id
-"""
-
 # Films per category name after a left join.
 FILMS_PER_CATEGORY_BY_NAME_SQL = """
 SELECT c.name, COUNT(*) AS count
@@ -425,21 +416,6 @@ GROUP BY c.name
 ORDER BY count DESC, c.name ASC NULLS LAST
 """
 
-# Top 10 actor ids by film_actor x inventory x rental combinations.
-TOP_ACTORS_BY_RENTALS_PER_ID_SQL = """
-WITH n AS (
-  SELECT fa.actor_id, COUNT(r.rental_id) AS n
-  FROM film_actor fa
-  LEFT JOIN inventory i ON fa.film_id = i.film_id
-  LEFT JOIN rental r ON i.inventory_id = r.inventory_id
-  GROUP BY fa.actor_id
-)
-SELECT a.first_name, a.last_name
-FROM n LEFT JOIN actor a ON a.actor_id = n.actor_id
-ORDER BY n.n DESC, n.actor_id
-LIMIT 10
-"""
-
 # Top 10 full names by rentals after left joins.
 TOP_ACTORS_BY_RENTALS_PER_NAME_SQL = """
 WITH a AS (SELECT actor_id, concat_ws(' ', first_name, last_name) AS full_name FROM actor)
@@ -455,20 +431,6 @@ ORDER BY count DESC, a.full_name ASC NULLS LAST
 LIMIT 10
 """
 
-# Category name with most payments over inner joins.
-TOP_CATEGORY_BY_REVENUE_INNER_SQL = """
-SELECT name FROM (
-  SELECT c.name, SUM(p.amount) AS total
-  FROM rental r
-  JOIN inventory i ON r.inventory_id = i.inventory_id
-  JOIN film_category fc ON i.film_id = fc.film_id
-  JOIN category c ON fc.category_id = c.category_id
-  JOIN payment p ON p.rental_id = r.rental_id
-  GROUP BY c.name
-  ORDER BY total DESC, c.name
-  LIMIT 1) t
-"""
-
 # Category name with most payments joined outward from payment.
 TOP_CATEGORY_BY_REVENUE_OUTER_SQL = """
 SELECT c.name AS category_name, CAST(SUM(p.amount) AS DECIMAL(15,2)) AS total_amount
@@ -483,33 +445,11 @@ ORDER BY total_amount DESC, category_name ASC NULLS LAST
 LIMIT 1
 """
 
-# Titles of films without a copy, sorted.
-FILMS_NOT_IN_INVENTORY_SORTED_SQL = """
-SELECT f.title AS film_name
-FROM film f LEFT JOIN inventory i ON f.film_id = i.film_id
-WHERE i.film_id IS NULL
-ORDER BY film_name
-"""
-
 # Titles of films without a copy.
 FILMS_NOT_IN_INVENTORY_SQL = """
 SELECT f.title FROM film f WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)
 """
 
-# Top 3 actor ids in films of the category named Children.
-TOP_ACTORS_IN_CATEGORY_PER_ID_SQL = """
-WITH films_per_actor AS (
-  SELECT fa.actor_id, COUNT(fa.film_id) AS num_films
-  FROM film_actor fa JOIN film_category fc ON fa.film_id = fc.film_id
-  WHERE fc.category_id = (SELECT category_id FROM category WHERE name = 'Children')
-  GROUP BY fa.actor_id
-)
-SELECT a.first_name, a.last_name
-FROM films_per_actor f LEFT JOIN actor a ON f.actor_id = a.actor_id
-ORDER BY f.num_films DESC, f.actor_id
-LIMIT 3
-"""
-
 # Top 3 full names in films of categories named Children, after left joins.
 TOP_ACTORS_IN_CATEGORY_PER_NAME_SQL = """
 WITH a AS (SELECT actor_id, concat_ws(' ', first_name, last_name) AS full_name FROM actor)

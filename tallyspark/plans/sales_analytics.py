@@ -229,11 +229,13 @@ def demand_trend(daily: DataFrame, first_day: str = TREND_FIRST_DAY, days: int =
 def revenue_per_state(silver: DataFrame, latest: DataFrame) -> DataFrame:
     """Sales joined to each customer's latest row; no match, NULL id or NULL state go to NULL."""
     states = latest.select("client_id", "state")
-    joined = left_join_null_safe_keys(silver.select("client_id", "price"), states, "client_id")
+    # One row per customer before the join, so that no customer's sales meet in one task.
+    per_id = silver.groupBy("client_id").agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("revenue"))
+    joined = left_join_null_safe_keys(per_id, states, "client_id")
     return joined.groupBy("state").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.sum("price").alias("revenue"),
-        F.countDistinct("client_id").alias("customers"),
+        F.sum("sales").alias("sales"),
+        F.sum("revenue").alias("revenue"),
+        F.count("client_id").alias("customers"),
     )
 
 

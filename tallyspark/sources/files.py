@@ -41,13 +41,15 @@ def read_csv_declared(
     schema: T.StructType,
     glob: str = "*.csv",
     recursive: bool = True,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read every CSV file under ``prefix`` into declared text columns.
 
     One header line per file is skipped; nested day folders are included;
-    nothing is inferred, so a malformed file fails the read.
+    nothing is inferred, so a malformed file fails the read. With ``line_breaks``
+    a quoted field may hold them; such a file is read by one task.
     """
-    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", str(line_breaks).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:

@@ -2,13 +2,14 @@
 
 ``start_hourly_rentals`` counts distinct on-time rentals per store and hour.
 A row is on time when it arrives (last_update) at most 48 hours after its
-hour closes; later rows go to a separate late-row output. Distinct rental
-ids are kept in watermark-bounded state, dropped 48 hours after their hour
-closes; each micro-batch's counts are written idempotently per batch id.
+hour closes; later rows go to a separate late-row output.
 
-``start_category_daily_revenue`` deduplicates payments by payment_id in
-watermark-bounded state, attributes them to film categories through static
-lookups, and writes each micro-batch's sums per category and day.
+``start_category_daily_revenue`` attributes payments to film categories through
+static lookups.
+
+Both write each micro-batch's distinct rows once per batch id and count or sum them
+when the result is read, where rows delivered again in another batch fall away. No
+watermark is needed, so a row counts however late its file arrives.
 """
 
 from __future__ import annotations
@@ -23,10 +24,6 @@ from .sinks import batch_partitioned_writer
 
 # How long after its hour closes a rental row is still counted.
 ALLOWED_LATENESS = "48 hours"
-# Event-time watermark on the hour start: the hour's own length plus lateness.
-HOUR_STATE_DELAY = "49 hours"
-# How far payment copies may trail the latest payment seen.
-PAYMENT_STATE_DELAY = "7 days"
 
 
 def _trigger(writer, available_now: bool):
@@ -56,18 +53,10 @@ def start_hourly_rentals(
         available_now,
     ).start(f"{out_root}/late_rows")
 
-    distinct_on_time = (
-        rows.where(on_time)
-        .select("rental_id", "store_id", "hour_start")
-        .withWatermark("hour_start", HOUR_STATE_DELAY)
-        .dropDuplicates(["rental_id", "hour_start"])
-    )
-    count_batch = batch_partitioned_writer(
-        f"{out_root}/hourly_parts",
-        lambda b: b.groupBy("store_id", "hour_start").agg(F.count(F.lit(1)).alias("rentals")),
-    )
+    counted = rows.where(on_time).select("rental_id", "store_id", "hour_start")
+    count_batch = batch_partitioned_writer(f"{out_root}/hourly_parts", lambda b: b.distinct())
     count_query = _trigger(
-        distinct_on_time.writeStream.foreachBatch(count_batch)
+        counted.writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{checkpoint_root}/hourly")
         .outputMode("append"),
         available_now,
@@ -77,7 +66,8 @@ def start_hourly_rentals(
 
 def hourly_rentals_result(spark: SparkSession, out_root: str) -> DataFrame:
     parts = spark.read.parquet(f"{out_root}/hourly_parts")
-    return parts.groupBy("store_id", "hour_start").agg(F.sum("rentals").cast("bigint").alias("rentals"))
+    once = parts.select("rental_id", "store_id", "hour_start").distinct()
+    return once.groupBy("store_id", "hour_start").agg(F.count(F.lit(1)).alias("rentals"))
 
 
 def payment_categories(
@@ -100,24 +90,19 @@ def start_category_daily_revenue(
     available_now: bool = True,
 ) -> StreamingQuery:
     session.prepare(spark)
-    unique = (
-        payments.select("payment_id", "rental_id", "amount", "payment_date")
-        .withWatermark("payment_date", PAYMENT_STATE_DELAY)
-        .dropDuplicates(["payment_id", "payment_date"])
+    attributed = payments.select("payment_id", "rental_id", "amount", F.to_date("payment_date").alias("day")).join(
+        lookup, "rental_id"
     )
-    attributed = unique.join(lookup, "rental_id")
-    sums = batch_partitioned_writer(
-        f"{out_root}/daily_parts",
-        lambda b: b.groupBy("category_id", F.to_date("payment_date").alias("day")).agg(
-            F.sum("amount").alias("revenue")
-        ),
+    stored = batch_partitioned_writer(
+        f"{out_root}/daily_parts", lambda b: b.select("payment_id", "category_id", "day", "amount").distinct()
     )
     return _trigger(
-        attributed.writeStream.foreachBatch(sums).option("checkpointLocation", checkpoint).outputMode("append"),
+        attributed.writeStream.foreachBatch(stored).option("checkpointLocation", checkpoint).outputMode("append"),
         available_now,
     ).start()
 
 
 def category_daily_revenue_result(spark: SparkSession, out_root: str) -> DataFrame:
     parts = spark.read.parquet(f"{out_root}/daily_parts")
-    return parts.groupBy("category_id", "day").agg(F.sum("revenue").cast("decimal(15,2)").alias("revenue"))
+    once = parts.select("payment_id", "category_id", "day", "amount").distinct()
+    return once.groupBy("category_id", "day").agg(F.sum("amount").cast("decimal(15,2)").alias("revenue"))

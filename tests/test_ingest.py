@@ -164,3 +164,25 @@ def test_publish_rerun_replaces_only_requested_days(spark, scratch):
     days = sorted({str(r.ingest_date) for r in rows.collect()})
     assert days == ["2022-08-09"]
     assert rows.where(F.col("ingest_date") == "2022-08-09").count() == 6
+
+
+def test_published_csv_keeps_text_and_plain_numbers(spark, scratch):
+    records = [
+        '{"client": "a\\nb, \\"c\\"", "purchase_date": "2022-08-09", "product": " x ", "price": %s}' % p
+        for p in ("12345678.5", "0.0005", "1E15", "1200", "-0.50", "0")
+    ]
+    df = spark.createDataFrame([(dt.date(2022, 8, 9), "f", r) for r in records], "ingest_date date, feed string, value string")
+    ingest.publish_csv_day(ingest.parse_raw(df), f"{scratch}/out", "2022-08-09")
+    back = ingest.read_published_csv(spark, f"{scratch}/out").collect()
+    assert {r.client for r in back} == {'a\nb, "c"'} and {r["product"] for r in back} == {" x "}
+    assert {r.price for r in back} == {"12345678.5", "0.0005", "1000000000000000", "1200", "-0.5", "0"}
+
+
+def test_quarantine_of_a_mended_day_is_emptied(spark, scratch):
+    def stage(price):
+        record = '{"client": "a", "purchase_date": "2022-08-09", "product": "x", "price": %s}' % price
+        df = spark.createDataFrame([(dt.date(2022, 8, 9), "f", record)], "ingest_date date, feed string, value string")
+        ingest.stage_avro(spark, ingest.parse_raw(df), ["2022-08-09"], f"{scratch}/avro", f"{scratch}/bad")
+        return spark.read.schema("feed string, raw string, reason string, ingest_date date").parquet(f"{scratch}/bad").count()
+
+    assert [stage("null"), stage("5")] == [1, 0]

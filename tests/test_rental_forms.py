@@ -44,3 +44,25 @@ def test_cast_without_rentals(spark):
     assert by_id == [("A", "X"), (None, None), ("B", "Y")]  # actor 3 is unknown; actor 2 ranks last with 0
     by_name = [tuple(r) for r in rentals.top_actors_by_rentals_per_name(fa, actor, film, inv, rental).collect()]
     assert by_name == [("A X", 2), (None, 2)]
+
+
+def test_top_category_by_revenue(spark):
+    from decimal import Decimal
+
+    rental = spark.createDataFrame([(1, 100), (2, 101), (3, 999)], "rental_id bigint, inventory_id bigint")
+    inv = spark.createDataFrame([(100, 10), (101, 11)], "inventory_id bigint, film_id bigint")
+    fc = spark.createDataFrame([(10, 1), (11, 2), (11, 3)], "film_id bigint, category_id bigint")
+    paid = spark.createDataFrame(
+        [(1, 1, Decimal("5.00")), (2, 2, Decimal("3.00")), (3, 3, Decimal("99.00"))],
+        "payment_id bigint, rental_id bigint, amount decimal(5,2)",
+    )
+    # Categories 2 and 3 share a name, and each counts the film in both of them.
+    cat = _cats(spark, [(1, "Comedy"), (2, "Drama"), (3, "Drama")])
+    got = rentals.top_category_by_revenue_inner(rental, inv, fc, cat, paid).collect()
+    assert [r.name for r in got] == ["Drama"]
+
+
+def test_films_without_copies_are_sorted(spark, scratch):
+    spark.createDataFrame([(1, "B"), (2, "A"), (3, "C"), (4, "B")], "film_id bigint, title string").write.parquet(f"{scratch}/film.parquet")
+    spark.createDataFrame([(1, 3), (2, None)], "inventory_id bigint, film_id bigint").write.parquet(f"{scratch}/inventory.parquet")
+    assert [r.film_name for r in rentals.films_not_in_inventory_sql(spark, scratch).collect()] == ["A", "B", "B"]

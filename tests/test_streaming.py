@@ -62,6 +62,30 @@ def test_hourly_rentals_lateness(spark, scratch):
     assert late == [3]
 
 
+def test_late_files_still_count(spark, scratch):
+    """Payments out of order and on-time rentals in late files count once each."""
+    from decimal import Decimal
+
+    t = dt.datetime(2022, 6, 20, 12)
+    cols = "payment_id bigint, rental_id bigint, amount decimal(5,2), payment_date timestamp"
+    old = t - dt.timedelta(days=10)
+    h = dt.datetime(2022, 6, 1, 10, 15)
+    payments = [[(1, 10, Decimal("1.00"), t)], [(2, 10, Decimal("1.00"), old)], [(2, 10, Decimal("1.00"), old)]]
+    rows = [[(1, t, 1, 7, None, 1, t)], [(2, h, 1, 7, None, 1, h)], [(2, h, 1, 7, None, 1, h)]]
+    lookup = spark.createDataFrame([(10, 1)], "rental_id bigint, category_id bigint")
+    inv = spark.createDataFrame([(1, 100, 1)], "inventory_id bigint, film_id bigint, store_id bigint")
+    for paid, rented in zip(payments, rows):
+        drop, rental = spark.createDataFrame(paid, cols), _rental_rows(spark, rented)
+        drop.write.mode("append").parquet(f"{scratch}/p")
+        rental.write.mode("append").parquet(f"{scratch}/r")
+        stream = spark.readStream.schema(drop.schema).parquet(f"{scratch}/p")
+        _await(rentals.start_category_daily_revenue(spark, stream, lookup, f"{scratch}/po", f"{scratch}/pc"))
+        stream = spark.readStream.schema(rental.schema).parquet(f"{scratch}/r")
+        _await(rentals.start_hourly_rentals(spark, stream, inv, f"{scratch}/ro", f"{scratch}/rc"))
+    assert sum(r.revenue for r in rentals.category_daily_revenue_result(spark, f"{scratch}/po").collect()) == 2
+    assert sorted(r.rentals for r in rentals.hourly_rentals_result(spark, f"{scratch}/ro").collect()) == [1, 1]
+
+
 def test_payment_stream_dedup(spark, scratch):
     lookup = spark.createDataFrame([(10, 1), (10, 2), (11, 1)], "rental_id bigint, category_id bigint")
     cols = "payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, amount decimal(5,2), payment_date timestamp"
