@@ -33,6 +33,7 @@ ROW_BYTES = 16
 # A group's documents on one shard start from this many places.
 PLACES = 8
 ROWS_PER_BIN = 20_000
+ROW = ["doc_id", "size", "text_crc32", "copies_of", "place"]
 
 
 def fraction(*columns: Column | str) -> Column:
@@ -57,12 +58,15 @@ def propagate(places: DataFrame, quota: list[int], rounds: int = ROUNDS) -> tupl
     room = [q - totals.get(s, 0) for s, q in enumerate(quota)]
     spread = max(1.0, 0.8 * min(quota))
     for turn in range(rounds):
-        votes = state.groupBy("copies_of", "shard").agg(F.sum("n").alias("n"))
+        # Documents on full shards stay; the others gather on shards that have room.
+        is_open = _by_shard([r > 0.05 * q for r, q in zip(room, quota)], "shard") > 0
+        settled, active = state.where(~is_open), state.where(is_open)
+        votes = active.groupBy("copies_of", "shard").agg(F.sum("n").alias("n"))
         # At most one entry for each shard.
         choice = F.sort_array(F.collect_list(F.struct("n", F.xxhash64("copies_of", "shard").alias("tie"), "shard")), asc=False)
         wanted = votes.groupBy("copies_of").agg(choice.alias("choice"), F.ceil(F.sum("n") / spread).alias("needed"))
         nth = F.pmod(F.xxhash64("place"), F.least("needed", F.size("choice"))).cast("int")
-        asked = state.join(wanted, "copies_of").withColumn("target", F.get("choice", nth)["shard"])
+        asked = active.join(wanted, "copies_of").withColumn("target", F.get("choice", nth)["shard"])
         asked = asked.select("copies_of", "place", "n", "shard", "target").checkpoint()
         moving = {
             r.target: r.n
@@ -73,7 +77,7 @@ def propagate(places: DataFrame, quota: list[int], rounds: int = ROUNDS) -> tupl
         accepted = [min(1.0, max(0.0, r) / moving[s]) if s in moving else 0.0 for s, r in enumerate(room)]
         moves = fraction("copies_of", "place", F.lit(turn)) < _by_shard(accepted, "target")
         state = asked.select("copies_of", "place", "n", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-        state = state.checkpoint()
+        state = state.unionByName(settled).checkpoint()
         totals = {r.shard: r.n for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = [q - totals.get(s, 0) for s, q in enumerate(quota)]
     return state, room
@@ -97,46 +101,55 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     state, room = propagate(places.join(groups.select("copies_of"), "copies_of"), quota)
     placed = rows.join(state, ["copies_of", "place"], "left")
 
-    free = [max(0.0, r) for r in room]
-    share = [sum(free[: s + 1]) / (sum(free) or 1) for s in range(shards - 1)]
-    bounds = F.array(*[F.lit(b) for b in share]).cast("array<double>")
-    filling = F.size(F.filter(bounds, lambda b: b <= fraction("doc_id", F.lit("fill"))))
-    # Documents without neighbours lie at both ends of a shard, where the cuts move.
     bins = max(PLACES, math.ceil(total / shards / ROWS_PER_BIN))
-    linked = F.col("shard").isNotNull()
-    side = F.when(linked, F.lit(1)).otherwise(F.when(fraction("doc_id", F.lit("side")) < 0.5, 0).otherwise(2))
-    bin_of = F.when(linked, F.floor(fraction("copies_of") * bins)).otherwise(F.floor(fraction("doc_id") * bins))
-    ordered = placed.select(
-        "doc_id",
-        "size",
-        "text_crc32",
-        "copies_of",
-        "place",
-        F.coalesce("shard", filling).alias("near"),
-        side.alias("side"),
-        bin_of.alias("bin"),
+    part = F.when(F.col("n") >= ROWS_PER_BIN // (shards * PLACES), F.col("place") + 1).otherwise(0)
+    linked = placed.where(F.col("shard").isNotNull()).select(
+        *ROW,
+        F.col("shard").alias("near"),
+        F.lit(1).alias("side"),
+        F.floor(fraction("copies_of") * bins).alias("bin"),
         # A text with more copies than a bin should hold is split by starting place.
-        F.when(F.col("n") >= ROWS_PER_BIN // (shards * PLACES), F.col("place") + 1).otherwise(0).alias("part"),
+        part.alias("part"),
+    )
+    # Documents without neighbours fill the room exactly, in hash order of their ids. They lie at both
+    # ends of a shard, where the last cuts move.
+    free = [max(0, r) for r in room]
+    bounds = F.array(*[F.lit(sum(free[: s + 1])).cast("long") for s in range(shards - 1)])
+    alone = placed.where(F.col("shard").isNull()).withColumn("bin", F.floor(fraction("doc_id") * bins * shards))
+    alone = _numbered(alone.select(*ROW, "bin"), ["bin"]).select(
+        *ROW,
+        F.size(F.filter(bounds, lambda b: b <= F.col("number"))).alias("near"),
+        F.when(fraction("doc_id", F.lit("side")) < 0.5, 0).otherwise(2).alias("side"),
+        F.floor(fraction("doc_id", F.lit("bin")) * bins).alias("bin"),
+        F.lit(0).alias("part"),
     )
-    return _cut_evenly(ordered, quota)
+    return _cut_evenly(linked.unionByName(alone), quota)
 
 
-def _cut_evenly(ordered: DataFrame, quota: list[int]) -> DataFrame:
-    """Number all rows in the order of their bins and cut that order by the quotas."""
-    keys = ["near", "side", "bin", "part"]
-    ordered = ordered.checkpoint()
+def _numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``number``: each row's place, from 0, in the order of ``keys`` and, within equal keys, of the ids.
+
+    Only the sizes of the bins that the keys form are brought into one order; rows are sorted bin by bin.
+    """
+    rows = rows.checkpoint()
     before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    offsets = offsets.select(*keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    offsets = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    offsets = offsets.select(*keys, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
     inside = Window.partitionBy(*keys).orderBy("copies_of", "place", "doc_id")
-    ranked = ordered.withColumn("inside", F.row_number().over(inside) - 1).join(offsets, keys)
-    place = F.col("offset") + F.col("inside")
+    ranked = rows.withColumn("inside", F.row_number().over(inside) - 1).join(offsets, keys)
+    return ranked.withColumn("number", F.col("offset") + F.col("inside")).drop("offset", "inside")
+
+
+def _cut_evenly(placed: DataFrame, quota: list[int]) -> DataFrame:
+    """Number all rows in shard order and cut that order by the quotas."""
+    place = F.col("number")
     small, larger = quota[-1], sum(q > quota[-1] for q in quota)
     # The first shards hold one document more.
     border = larger * (small + 1)
     first = place < border
     shard = F.when(first, F.floor(place / (small + 1))).otherwise(larger + F.floor((place - border) / max(small, 1)))
     slot = F.when(first, place % (small + 1)).otherwise((place - border) % max(small, 1))
+    ranked = _numbered(placed, ["near", "side", "bin", "part"])
     return ranked.select("doc_id", "size", "text_crc32", shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))
 
 
