@@ -40,6 +40,7 @@ from .word_tokens import WordTokenizer, shared_tokenizer, words_of
 SEQUENCE_LENGTH = 2048
 ROWS_PER_BATCH = 512
 TEXT_BYTES_PER_FILE = 256_000_000
+CACHED_WORDS = 600_000
 
 
 def file_schema(sequence_length: int, id_type: pa.DataType) -> pa.Schema:
@@ -105,7 +106,7 @@ def _encoder(shared: Broadcast) -> tuple[WordTokenizer, TokenCache]:
     if shared.value[0] not in _encoders:
         _encoders.clear()
         tokenizer = WordTokenizer(shared.value[1])
-        _encoders[shared.value[0]] = tokenizer, TokenCache(tokenizer.ids)
+        _encoders[shared.value[0]] = tokenizer, TokenCache(tokenizer.ids, limit=CACHED_WORDS)
     return _encoders[shared.value[0]]
 
 

@@ -21,7 +21,7 @@ from .pair_bpe import byte_letters
 from .text_batches import ready_workers
 
 
-CACHED_PIECES = 250_000
+CACHED_PIECES = 400_000
 
 
 def shared_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
