@@ -12,20 +12,19 @@ the tiers hold. NULL texts count as empty.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text_batches import bounded_slices, text_or_empty, tokenizer_path
-from .token_cache import LONGEST_KEPT
-from .word_tokens import WordTokenizer, shared_tokenizer, words_of
+from .text_batches import bounded_slices, concat_arrays, text_or_empty, tokenizer_path
+from .word_tokens import LONGEST_KEPT, WordLengths, WordTokenizer, shared_tokenizer
 
 SKETCHES = 16
 FREQUENT_WORDS = SKETCHES * 2048
 TRACKED_WORDS = SKETCHES * 4096
-CACHED_WORDS = 300_000
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
@@ -37,38 +36,24 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     return [row.word for row in found.select(F.explode("top.item").alias("word")).collect()]
 
 
-class LengthTable:
-    """Numbers of tokens by word: the broadcast tier, and this worker's cache on top of it."""
+_tables: dict[int, WordLengths] = {}
 
-    def __init__(self, tokenizer_json: str, frequent: dict[str, int]):
-        self.tokenizer, self.frequent = WordTokenizer(tokenizer_json), frequent
-        self.lengths = dict(frequent)
 
-    def count(self, texts: list[str]) -> list[int]:
-        if len(self.lengths) > len(self.frequent) + CACHED_WORDS:
-            self.lengths = dict(self.frequent)
-        split = [words_of(text) for text in texts]
-        missing = [w for w in set().union(*split) if w not in self.lengths]
-        if missing:
-            self.lengths.update(zip(missing, self.tokenizer.ids(missing)[1].tolist()))
-        counts = [sum(map(self.lengths.__getitem__, words)) for words in split]
-        for word in missing:
-            if len(word) > LONGEST_KEPT:
-                del self.lengths[word]
-        return counts
-
-
-_tables: dict[int, LengthTable] = {}
-
-
-def _table(tokenizer: Broadcast, frequent: Broadcast) -> LengthTable:
+def _table(tokenizer: Broadcast, frequent: Broadcast) -> WordLengths:
+    """The broadcast tier with this worker's cache on top of it."""
     key = frequent.value[0]
     if key not in _tables:
         _tables.clear()
-        _tables[key] = LengthTable(tokenizer.value[1], frequent.value[1])
+        _tables[key] = WordLengths(WordTokenizer(tokenizer.value[1]).ids, frequent.value[1])
     return _tables[key]
 
 
+def count_tokens(table: WordLengths, texts: pa.Array) -> np.ndarray:
+    """Number of tokens of each text."""
+    places, offsets = table.look_up(texts)
+    return np.diff(np.append(0, np.cumsum(table.lengths[places]))[offsets])
+
+
 def token_count(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Column:
     """Column with the number of tokens of each whole text of ``docs``."""
     spark = docs.sparkSession
@@ -81,7 +66,7 @@ def token_count(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Col
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
         lookup = _table(tokenizer, frequent)
-        return pa.array([n for part in bounded_slices(texts) for n in lookup.count(part.to_pylist())], pa.int64())
+        return concat_arrays([pa.array(count_tokens(lookup, part)) for part in bounded_slices(texts)], pa.int64())
 
     return counted(text_or_empty(text))
 

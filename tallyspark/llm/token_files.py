@@ -34,13 +34,11 @@ from pyspark.sql import functions as F
 from ..session import fresh_folder
 from ..sources.tables import read_table
 from .text_batches import bounded_slices, text_or_empty, tokenizer_path
-from .token_cache import TokenCache
-from .word_tokens import WordTokenizer, shared_tokenizer, words_of
+from .word_tokens import WordIds, WordTokenizer, shared_tokenizer
 
 SEQUENCE_LENGTH = 2048
 ROWS_PER_BATCH = 512
 TEXT_BYTES_PER_FILE = 256_000_000
-CACHED_WORDS = 600_000
 
 
 def file_schema(sequence_length: int, id_type: pa.DataType) -> pa.Schema:
@@ -98,15 +96,15 @@ class SequenceWriter:
         self.docs = [(i, p - size) for i, p in self.docs[len(ended) :]]
 
 
-_encoders: dict[int, tuple[WordTokenizer, TokenCache]] = {}
+_encoders: dict[int, tuple[WordTokenizer, WordIds]] = {}
 
 
-def _encoder(shared: Broadcast) -> tuple[WordTokenizer, TokenCache]:
+def _encoder(shared: Broadcast) -> tuple[WordTokenizer, WordIds]:
     """This Python worker's tokenizer and the tokens of words it met in earlier tasks."""
     if shared.value[0] not in _encoders:
         _encoders.clear()
         tokenizer = WordTokenizer(shared.value[1])
-        _encoders[shared.value[0]] = tokenizer, TokenCache(tokenizer.ids, limit=CACHED_WORDS)
+        _encoders[shared.value[0]] = tokenizer, WordIds(tokenizer.ids)
     return _encoders[shared.value[0]]
 
 
@@ -142,13 +140,8 @@ def write_token_files(
             while first is not None:
                 keys, done = first.column(0).to_pylist(), 0
                 for texts in bounded_slices(first.column(1)):
-                    words: list[str] = []
-                    word_ends = [0]
-                    for text in texts.to_pylist():
-                        words += words_of(text)
-                        word_ends.append(len(words))
-                    ids, lengths = cache.encode(words)
-                    ends = np.append(0, np.cumsum(lengths))[word_ends[1:]]
+                    ids, offsets = cache.encode(texts)
+                    ends = offsets[1:]
                     writer.add(
                         keys[done : done + len(texts)], np.insert(ids, ends, end_id), ends + np.arange(len(texts))
                     )

@@ -4,6 +4,9 @@ Such a tokenizer never joins letters across a space, so the tokens of a text are
 the tokens of its space-separated words in order. Words repeat; texts do not.
 Only spaces and line feeds cut words here: any other white space stays inside a
 word for the tokenizer itself to handle.
+
+Each Python worker remembers the words it met. Texts are cut, and their words looked
+up, inside Arrow; only words not met lately become Python strings and are encoded.
 """
 
 from __future__ import annotations
@@ -11,17 +14,23 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from .pair_bpe import byte_letters
-from .text_batches import ready_workers
+from .text_batches import gather_runs, ready_workers
 
+# Size of the words that a worker remembers, and the longest one that outlives a clearing.
+REMEMBERED_BYTES = 10_000_000
+LONGEST_KEPT = 200
 
-CACHED_PIECES = 400_000
+WORD_END = "</w>"
 
 
 def shared_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -33,52 +42,129 @@ def shared_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
 
 
 class WordTokenizer:
-    """The ``tokenizers`` library applied to lists of words, on one thread.
+    """Encodes lists of words with a lower-casing byte-level BPE whose last letters carry a word end.
 
-    The library's whole chain costs several times its merges. Here a word is composed, put in
-    lower case and cut into pieces by the pattern in the tokenizer's file, and only pieces not seen lately are merged. Words
-    with a special token's string inside go through the whole chain.
+    ``tiktoken`` merges the pieces of all words in one call. It takes bytes, so a space stands
+    for the word end: the joins of a last letter with that space come before all merges of the
+    vocabulary. It merges any two neighbours that spell a token, which gives the vocabulary's own
+    merges as long as every token is what its own letters merge to. Words with a special token's
+    string inside go through the ``tokenizers`` library.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
         spec = json.loads(tokenizer_json)
-        self.piece = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.piece = regex.compile(pattern + r"|\n")
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
-        self.letters = dict(enumerate(byte_letters()))
-        self.pieces: dict[str, list[int]] = {}
+
+        letters = byte_letters()
+        byte_of = {letter: b for b, letter in enumerate(letters)}
+        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        ordered = [*letters, *(letter + WORD_END for letter in letters), *(a + b for a, b in merges)]
+        self.ids_by_rank = np.array([spec["model"]["vocab"][token] for token in ordered], np.int32)
+        self.line_end = len(letters) + ord("\n")
+
+        def spelled(token: str) -> bytes:
+            return bytes(byte_of[x] for x in token.removesuffix(WORD_END)) + b" " * token.endswith(WORD_END)
+
+        ranks = {spelled(token): rank for rank, token in enumerate(ordered)}
+        self.merger = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all words in one run, and how many each word has."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces = {}
-        found: list[int] = []
-        ends = [0]
-        for word in words:
-            if self.special.search(word):
-                found += self.library.encode(word, add_special_tokens=False).ids
-            else:
-                plain = word.lower() if word.isascii() else lower_letters(word)
-                for piece in self.piece.findall(plain):
-                    found += self.pieces.get(piece) or self._merged(piece)
-            ends.append(len(found))
-        return np.array(found, np.int32), np.diff(ends)
-
-    def _merged(self, piece: str) -> list[int]:
-        spelled = piece.encode().decode("latin-1").translate(self.letters)
-        ids = self.pieces[piece] = [token.id for token in self.library.model.tokenize(spelled)]
-        return ids
-
-
-def lower_letters(word: str) -> str:
-    """The composed word with each character in lower case on its own, whatever stands around it."""
-    return "".join(map(str.lower, unicodedata.normalize("NFC", word)))
-
-
-def words_of(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+        """Token ids of all words in one run, and how many each word has. No word holds a line feed."""
+        lines = "\n".join(words) + "\n"
+        if self.special.search(lines):
+            return self._ids_with_specials(words)
+        # Each character goes to lower case on its own; only this one would look at its neighbours.
+        lines = unicodedata.normalize("NFC", lines).replace("Σ", "σ").lower()
+        ranks = np.array(self.merger.encode_ordinary(" ".join(self.piece.findall(lines)) + " "), np.int32)
+        closing = ranks == self.line_end
+        return self.ids_by_rank[ranks[~closing]], np.diff(np.flatnonzero(closing), prepend=-1) - 1
+
+    def _ids_with_specials(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        special = np.array([self.special.search(word) is not None for word in words])
+        found = [self.library.encode(w, add_special_tokens=False).ids for w, s in zip(words, special) if s]
+        ids, some = self.ids([w for w, s in zip(words, special) if not s]) if not special.all() else ([], [])
+        lengths = np.zeros(len(words), np.int64)
+        lengths[special], lengths[~special] = [len(x) for x in found], some
+        out = np.empty(lengths.sum(), np.int32)
+        of_special = np.repeat(special, lengths)
+        out[of_special], out[~of_special] = [i for x in found for i in x], ids
+        return out, lengths
+
+
+class WordLengths:
+    """Numbers of tokens of the words that a worker met lately, and of ``frequent`` words for good."""
+
+    def __init__(
+        self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], frequent: dict[str, int] | None = None
+    ):
+        frequent = frequent or {}
+        self.encode_words, self.fixed = encode_words, len(frequent)
+        self.words = pa.array([*frequent], pa.string())
+        self.lengths = np.array([*frequent.values()], np.int64)
+        self.uses = np.zeros(self.fixed, np.int64)
+
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The place of every word of all texts in ``lengths``, and each text's offsets in those places."""
+        if self.words.nbytes > REMEMBERED_BYTES:
+            self._keep_frequent()
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        known = pc.index_in(words.dictionary, value_set=self.words)
+        missing = words.dictionary.filter(known.is_null())
+        places = known.fill_null(-1).to_numpy().copy()
+        places[places < 0] = np.arange(len(self.words), len(self.words) + len(missing))
+        if len(missing):
+            self._add(missing, *self.encode_words(missing.to_pylist()))
+        used = words.indices.to_numpy()
+        self.uses[places] += np.bincount(used, minlength=len(places))
+        return places[used], split.offsets.to_numpy()
+
+    def _add(self, words: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.words = pa.concat_arrays([self.words, words])
+        self.lengths = np.append(self.lengths, lengths)
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
+
+    def _keep_frequent(self) -> None:
+        kept = self.uses > max(1, np.median(self.uses))
+        kept &= pc.binary_length(self.words).to_numpy() <= LONGEST_KEPT
+        kept[: self.fixed] = True
+        self._keep(kept)
+
+    def _keep(self, kept: np.ndarray) -> None:
+        self.words, self.lengths = self.words.filter(pa.array(kept)), self.lengths[kept]
+        self.uses = np.zeros(len(self.words), np.int64)
+
+
+class WordIds(WordLengths):
+    """The token ids of the words that a worker met lately."""
+
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        super().__init__(encode_words)
+        self.flat = np.zeros(0, np.int32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in one run, and each text's offsets in it."""
+        places, offsets = self.look_up(texts)
+        lengths = self.lengths[places]
+        ids = self.flat[gather_runs(self._starts()[places], lengths)]
+        return ids, np.append(0, np.cumsum(lengths))[offsets]
+
+    def _starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
+    def _add(self, words: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        super()._add(words, ids, lengths)
+        self.flat = np.append(self.flat, ids)
+
+    def _keep(self, kept: np.ndarray) -> None:
+        self.flat = self.flat[gather_runs(self._starts()[kept], self.lengths[kept])]
+        super()._keep(kept)
