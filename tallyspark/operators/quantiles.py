@@ -1,11 +1,10 @@
 """Exact order statistics per group that stay correct and bounded under skew.
 
-A group may hold a large share of all rows, so no group is ever sorted or
-collected inside one task. Rows are range-partitioned on (group, value):
-Spark samples the key space and splits a heavy group across many
-partitions. Each row's rank inside its group is then its running position
-inside its own partition plus the number of the group's rows in all earlier
-partitions, taken from a small table of per-partition counts.
+A group may hold a large share of all rows, so no group is ever sorted whole.
+Approximate percentiles first bracket the wanted rank: their error is bounded, and
+the bracket is ten times as wide. Rows below the bracket are only counted, rows above
+it are left out, and the few values inside get exact ranks. All aggregations are
+partial before they shuffle.
 """
 
 from __future__ import annotations
@@ -15,46 +14,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The percentiles' rank error is at most 1 / ACCURACY of a group's rows.
+ACCURACY = 10_000
+MARGIN = 10 / ACCURACY
 
-def ranked_values(df: DataFrame, groups: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
-    """Distinct (group, value) rows with count ``c`` and cumulative rank bounds.
 
-    Output columns: groups..., value, ``c`` (rows holding the value),
-    ``lo`` and ``hi``: the value occupies ranks lo..hi (1-based) of its group.
-    Repeated values are collapsed first with map-side partial aggregation.
-    """
-    groups = list(groups)
-    return _ranked(_counted(df, groups, value), groups, value, partitions)
-
-
-def _counted(df: DataFrame, groups: list[str], value: str) -> DataFrame:
-    return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
+def _ranks_near(df: DataFrame, groups: list[str], value: str, q: float) -> DataFrame:
+    """Distinct values around quantile ``q`` of each group with the ranks that they hold.
 
-
-def _ranked(counted: DataFrame, groups: list[str], value: str, partitions: int | None = None) -> DataFrame:
-    spark = counted.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = counted.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in groups], F.col(value).asc())
-    tagged = ordered.withColumn("_pid", F.spark_partition_id())
-    # Rows of each group inside each partition: at most partitions x groups rows.
-    per_part = tagged.groupBy("_pid", *groups).agg(F.sum("c").alias("_part_rows"))
-    prior = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_pid", *groups, F.coalesce(F.sum("_part_rows").over(prior), F.lit(0)).alias("_offset")
+    Columns: groups..., value, ``n`` (rows of the group), ``lo`` and ``hi`` (first and last
+    1-based rank of the value in its group). NULL values do not count.
+    """
+    # Brackets compare as doubles, which keeps the order of any numeric type.
+    rows = df.where(F.col(value).isNotNull()).select(*groups, value, F.col(value).cast("double").alias("_number"))
+    around = F.percentile_approx("_number", [max(q - MARGIN, 0.0), min(q + MARGIN, 1.0)], ACCURACY)
+    found = rows.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_number").alias("least"), F.max("_number").alias("most"), around.alias("near")
+    )
+    # The margin of a group of up to ACCURACY rows may be less than the one rank lost to rounding.
+    small = F.col("n") <= ACCURACY
+    brackets = found.select(
+        *groups,
+        "n",
+        F.when(small, F.col("least")).otherwise(F.col("near")[0]).alias("low"),
+        F.when(small, F.col("most")).otherwise(F.col("near")[1]).alias("high"),
     )
-    # Inside one (partition, group) the rows are bounded by the partition size.
-    local = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    with_running = tagged.withColumn("_running", F.sum("c").over(local))
-    on = [F.col("v._pid") == F.col("o._pid")] + [F.col(f"v.{g}").eqNullSafe(F.col(f"o.{g}")) for g in groups]
-    joined = with_running.alias("v").join(offsets.alias("o"), on=on)
-    hi = F.col("o._offset") + F.col("v._running")
-    return joined.select(
-        *[F.col(f"v.{g}").alias(g) for g in groups],
-        F.col(f"v.{value}").alias(value),
-        F.col("v.c").alias("c"),
-        (hi - F.col("v.c") + 1).alias("lo"),
-        hi.alias("hi"),
+    same_group = [F.col(f"r.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
+    inside = rows.alias("r").join(brackets.alias("b"), same_group).where(F.col("_number") <= F.col("high"))
+    # NULL stands for all values below the bracket.
+    counted = (
+        inside.select(
+            *[F.col(f"r.{g}").alias(g) for g in groups],
+            "n",
+            F.when(F.col("_number") >= F.col("low"), F.col(f"r.{value}")).alias(value),
+        )
+        .groupBy(*groups, "n", value)
+        .agg(F.count(F.lit(1)).alias("c"))
     )
+    running = Window.partitionBy(*groups).orderBy(F.col(value).asc_nulls_first())
+    hi = F.sum("c").over(running.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("hi", hi).where(F.col(value).isNotNull())
+    return ranked.select(*groups, value, "n", (F.col("hi") - F.col("c") + 1).alias("lo"), "hi")
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median") -> DataFrame:
@@ -62,36 +62,17 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
 
     NULL values are ignored; groups with only NULL values are absent.
     """
-    groups = list(groups)
-    counted = _counted(df, groups, value)
-    ranks = _ranked(counted, groups, value)
-    # Group sizes come from the same pre-aggregated rows, whose shuffle Spark reuses.
-    sizes = counted.groupBy(*groups).agg(F.sum("c").alias("_n"))
-    joined = ranks.alias("r").join(
-        sizes.alias("s"), on=[F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
-    )
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.ceil((F.col("_n") + 1) / 2)
-    v = F.col(f"r.{value}")
-    picked = joined.select(
-        *[F.col(f"r.{g}").alias(g) for g in groups],
-        F.when((F.col("lo") <= k1) & (k1 <= F.col("hi")), v).alias("_a"),
-        F.when((F.col("lo") <= k2) & (k2 <= F.col("hi")), v).alias("_b"),
-    ).where(F.col("_a").isNotNull() | F.col("_b").isNotNull())
-    return picked.groupBy(*groups).agg(((F.max("_a") + F.max("_b")) / 2).alias(out))
+    near = _ranks_near(df, list(groups), value, 0.5)
+
+    def at(rank):
+        return F.max(F.when(rank.between(F.col("lo"), F.col("hi")), F.col(value)))
+
+    middle = (F.col("n") + 1) / 2
+    return near.groupBy(*groups).agg(((at(F.floor(middle)) + at(F.ceil(middle))) / 2).alias(out))
 
 
 def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float, out: str) -> DataFrame:
     """Per group: the smallest value v such that at least q*n values are <= v."""
-    groups = list(groups)
-    counted = _counted(df, groups, value)
-    ranks = _ranked(counted, groups, value)
-    sizes = counted.groupBy(*groups).agg(F.sum("c").alias("_n"))
-    joined = ranks.alias("r").join(
-        sizes.alias("s"), on=[F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
-    )
-    k = F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1))
-    return (
-        joined.where((F.col("lo") <= k) & (k <= F.col("hi")))
-        .select(*[F.col(f"r.{g}").alias(g) for g in groups], F.col(f"r.{value}").alias(out))
-    )
+    rank = F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1))
+    near = _ranks_near(df, list(groups), value, q)
+    return near.where(rank.between(F.col("lo"), F.col("hi"))).select(*groups, F.col(value).alias(out))

@@ -28,6 +28,22 @@ def test_exact_median_with_a_hot_group(spark):
     assert got == {g: statistics.median(vs) for g, vs in groups.items()}
 
 
+def test_exact_median_of_many_values_ignores_how_input_is_stored(spark):
+    n = 400_001
+    # 7919 and n have no common factor, so every value from 0 to n - 1 occurs once.
+    df = spark.range(n).select(F.lit("g").alias("g"), (F.col("id") * 7919 % n).alias("v"))
+    assert exact_median(df, ["g"], "v", "m").first().m == n // 2
+    assert exact_quantile(df, ["g"], "v", 0.9, "q").first().q == -(-n * 9 // 10) - 1
+    cached = df.persist()
+    assert exact_median(cached, ["g"], "v", "m").first().m == n // 2
+    cached.unpersist()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert exact_median(df, ["g"], "v", "m").first().m == n // 2
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_exact_quantile_definition(spark):
     df = spark.createDataFrame([("a", float(v)) for v in range(1, 101)], "g string, v double")
     got = exact_quantile(df, ["g"], "v", 0.9, "q").first().q
