@@ -133,24 +133,48 @@ def test_backfill_resume_matches_clean_run(spark, scratch):
     log = _log(spark, LOG + [
         ("ok", "2022-08-10", 1, 1, 200, _page(REC_A)),
         ("ok", "2022-08-10", 2, 1, 404, "{}"),
-        ("ok", "2022-08-11", 1, 1, 404, "{}"),
+        ("ok", "2022-08-08", 1, 1, 200, _page(REC_A)),
+        ("ok", "2022-08-08", 2, 1, 404, "{}"),
     ])
-    clean = ingest.backfill_sales_avro(spark, log, "2022-08-09", "2022-08-11", f"{scratch}/clean", days_per_batch=1)
+    clean = ingest.backfill_sales_avro(spark, log, "2022-08-08", "2022-08-10", f"{scratch}/clean", days_per_batch=1)
     expected = sorted(map(tuple, clean.collect()))
 
     def stop(batch):
         raise ingest.BackfillStopped(batch[-1])
 
     with pytest.raises(ingest.BackfillStopped):
-        ingest.backfill_sales_avro(spark, log, "2022-08-09", "2022-08-11", f"{scratch}/resume", days_per_batch=1, on_batch_done=stop)
+        ingest.backfill_sales_avro(spark, log, "2022-08-08", "2022-08-10", f"{scratch}/resume", days_per_batch=1, on_batch_done=stop)
     done = []
     resumed = ingest.backfill_sales_avro(
-        spark, log, "2022-08-09", "2022-08-11", f"{scratch}/resume", days_per_batch=1, on_batch_done=done.append
+        spark, log, "2022-08-08", "2022-08-10", f"{scratch}/resume", days_per_batch=1, on_batch_done=done.append
     )
-    assert done == [["2022-08-10"], ["2022-08-11"]]  # the finished day is not redone
+    assert done == [["2022-08-09"], ["2022-08-10"]]  # the finished day is not redone
     assert sorted(map(tuple, resumed.collect())) == expected
 
 
+def test_backfill_rerun_replaces_days_and_restart_fetches_failed_feeds(spark, scratch):
+    def log(price, second_status):
+        return _log(spark, [
+            ("a", "2022-08-09", 1, 1, 200, _page(REC_A | {"price": price})),
+            ("a", "2022-08-09", 2, 1, 404, "{}"),
+            ("b", "2022-08-09", 1, 1, second_status, _page(REC_A | {"price": price})),
+            ("b", "2022-08-09", 2, 1, 404, "{}"),
+        ])
+
+    def run(responses, **options):
+        staged = ingest.backfill_sales_avro(spark, responses, "2022-08-09", "2022-08-10", f"{scratch}/rerun", **options)
+        return sorted(r.price for r in staged.collect())
+
+    def stop(batch):
+        raise ingest.BackfillStopped(batch[-1])
+
+    with pytest.raises(ingest.BackfillStopped):
+        run(log(1, 400), days_per_batch=1, on_batch_done=stop)
+    assert run(log(2, 200)) == [1, 2]  # feed a was complete; only b is fetched again
+    assert run(log(3, 200)) == [3, 3]  # a new run replaces its days
+    assert run(_log(spark, [("a", "2022-08-09", 1, 1, 404, "{}")])) == []
+
+
 def test_publish_rerun_replaces_only_requested_days(spark, scratch):
     log = _log(spark, LOG + [
         ("ok", "2022-08-10", 1, 1, 200, _page(REC_B)),
