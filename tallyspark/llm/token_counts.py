@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .text_batches import bounded_slices, concat_arrays, text_or_empty, tokenizer_path
-from .word_tokens import LONGEST_KEPT, WordLengths, WordTokenizer, shared_tokenizer
+from .word_tokens import LONGEST_KEPT, TEXT_BYTES, WordLengths, WordTokenizer, shared_tokenizer
 
 SKETCHES = 16
 FREQUENT_WORDS = SKETCHES * 2048
@@ -66,7 +66,7 @@ def token_count(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Col
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
         lookup = _table(tokenizer, frequent)
-        return concat_arrays([pa.array(count_tokens(lookup, part)) for part in bounded_slices(texts)], pa.int64())
+        return concat_arrays([pa.array(count_tokens(lookup, part)) for part in bounded_slices(texts, TEXT_BYTES)], pa.int64())
 
     return counted(text_or_empty(text))
 

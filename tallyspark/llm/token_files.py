@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_folder
 from ..sources.tables import read_table
 from .text_batches import bounded_slices, text_or_empty, tokenizer_path
-from .word_tokens import WordIds, WordTokenizer, shared_tokenizer
+from .word_tokens import TEXT_BYTES, WordIds, WordTokenizer, shared_tokenizer
 
 SEQUENCE_LENGTH = 2048
 ROWS_PER_BATCH = 512
@@ -130,7 +130,7 @@ def write_token_files(
         if first is None:
             return
         encoder, cache = _encoder(tokenizer)
-        top = max(end_id, encoder.library.get_vocab_size(with_added_tokens=True))
+        top = max(end_id, encoder.largest_id)
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         own, path = f"{root}/.{part:06d}-{uuid.uuid4().hex}", f"{root}/{part:06d}.arrow"
@@ -139,7 +139,7 @@ def write_token_files(
             writer = SequenceWriter(sink, sequence_length, pa.uint16() if top < 2**16 else pa.uint32())
             while first is not None:
                 keys, done = first.column(0).to_pylist(), 0
-                for texts in bounded_slices(first.column(1)):
+                for texts in bounded_slices(first.column(1), TEXT_BYTES):
                     ids, offsets = cache.encode(texts)
                     ends = offsets[1:]
                     writer.add(
@@ -147,6 +147,8 @@ def write_token_files(
                     )
                     done += len(texts)
                     total += len(ids) + len(texts)
+                # Idle memory would count against the executor.
+                pa.default_memory_pool().release_unused()
                 first = next(batches, None)
             writer.close()
         store.move(own, path)

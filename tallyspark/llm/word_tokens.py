@@ -15,6 +15,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,11 @@ from .pair_bpe import byte_letters
 from .text_batches import gather_runs, ready_workers
 
 # Size of the words that a worker remembers, and the longest one that outlives a clearing.
-REMEMBERED_BYTES = 10_000_000
+REMEMBERED_BYTES = 6_000_000
 LONGEST_KEPT = 200
+# Texts looked up and new words encoded at a time; their temporary copies stay small.
+TEXT_BYTES = 2_500_000
+NEW_WORDS = 25_000
 
 WORD_END = "</w>"
 
@@ -52,14 +56,11 @@ class WordTokenizer:
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.tokenizer_json = tokenizer_json
         spec = json.loads(tokenizer_json)
+        self.largest_id = max([*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])])
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.piece = regex.compile(pattern + r"|\n")
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
@@ -77,6 +78,17 @@ class WordTokenizer:
         ranks = {spelled(token): rank for rank, token in enumerate(ordered)}
         self.merger = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def library(self):
+        """The whole tokenizer, loaded only when a word needs it."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one run, and how many each word has. No word holds a line feed."""
         lines = "\n".join(words) + "\n"
@@ -122,8 +134,9 @@ class WordLengths:
         missing = words.dictionary.filter(known.is_null())
         places = known.fill_null(-1).to_numpy().copy()
         places[places < 0] = np.arange(len(self.words), len(self.words) + len(missing))
-        if len(missing):
-            self._add(missing, *self.encode_words(missing.to_pylist()))
+        for start in range(0, len(missing), NEW_WORDS):
+            new = missing.slice(start, NEW_WORDS)
+            self._add(new, *self.encode_words(new.to_pylist()))
         used = words.indices.to_numpy()
         self.uses[places] += np.bincount(used, minlength=len(places))
         return places[used], split.offsets.to_numpy()
