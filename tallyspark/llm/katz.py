@@ -5,11 +5,12 @@ context; any other word gets the context's back-off weight times its own probabi
 discounted in the same way. The weights follow exactly from what the seen words leave over, so
 that the probabilities of all words and of the one class of unknown words sum to 1 in every context.
 
-The word counts of all training texts form a table in the shared folder. Counts of frequent words
-are sent to every executor; a text's rarer words are joined with the table. Pairs are counted over
-all training texts among the ``PAIR_WORDS`` most frequent words; other words, and words after
-them, are scored by the word level alone. This fixes the size of the pair table at ``PAIR_WORDS``
-squared, so that every executor can hold it, whatever the size of the corpus.
+Words and word pairs of all training texts are counted into tables in the shared folder. Values of
+frequent words, and of the pairs among the ``PAIR_WORDS`` most frequent ones, are sent to every
+executor. All other pairs lie in buckets with a bounded number of pairs each; the pairs of the texts
+are dealt to the same buckets and looked up there. Rarer words are joined with the table of words.
+A pair's bucket follows from its word if that is rare, so that all counts of the word meet there,
+and otherwise from its context; the most frequent contexts are spread over all buckets.
 
 Words are runs of other characters than ASCII white space, with A-Z in lower case, known by a
 64-bit hash. Each text ends in an end token, which is also the context of every first word. NULL texts
@@ -24,15 +25,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder, shared_root
 from ..sources.tables import read_table
+from .near_dedup import mixed
 from .text_batches import bounded_slices, ready_workers, text_or_empty
 
 PAIR_WORDS = 2048
 SHARED_WORDS = 400_000
+# Training tokens for each bucket of pairs.
+BUCKET_TOKENS = 4_000_000
 # Counts above this are taken as they are.
 DISCOUNTED = 5
 REMAINDERS = 10
@@ -40,6 +45,11 @@ CACHED_WORDS = 200_000
 END = b""
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """Negative numbers, so that places among the frequent words can stand beside them."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) | np.int64(-(2**63))
+
+
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     """Good-Turing ratios for counts 0 to ``DISCOUNTED``, by Katz's formula.
 
@@ -65,6 +75,9 @@ class WordLevel:
     hashes: np.ndarray
     counts: np.ndarray
     scale: float = 0.0  # probability of one kept count
+    # For each word as a context: its log back-off weight, and what a seen pair gets instead of it.
+    weights: np.ndarray | None = None
+    gains: np.ndarray | None = None
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """Log-probability with a tenth of a count added to every word."""
@@ -91,6 +104,10 @@ class WordCoder:
         # Place among the most frequent words and count; -1 where the executor does not know the word.
         self.places, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def keys(self) -> np.ndarray:
+        """For each code the word's place among the frequent words, or its hash."""
+        return np.where(self.places >= 0, self.places, self.hashes)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all tokens, and the position after each text's end token."""
         if len(self.codes) > CACHED_WORDS:
@@ -103,7 +120,7 @@ class WordCoder:
             ends.append(len(tokens))
         if new := [w for w in set(tokens) if w not in self.codes]:
             self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new)).view(np.int64)
+            hashes = word_hashes(new)
             self.hashes = np.append(self.hashes, hashes)
             if self.words is not None:
                 order = np.argsort(self.words.hashes)
@@ -163,90 +180,268 @@ def word_level(counts: DataFrame, shared_words: int = SHARED_WORDS) -> WordLevel
         least, held = n + 1, held - by_count[n]
     frequent = counts.where(F.col("n") >= least).toArrow()
     hashes, n = frequent.column("word").to_numpy(), frequent.column("n").to_numpy()
-    end = xxhash.xxh3_64_intdigest(END)
-    order = np.lexsort([hashes, -n, hashes.view(np.uint64) != end])
+    order = np.lexsort([hashes, -n, hashes != word_hashes([END])])
     return WordLevel(tokens, distinct, ratios, unknown, hashes[order], n[order], (1 - unknown) / (kept or 1.0))
 
 
-def count_pairs(texts: DataFrame, words) -> DataFrame:
-    """before, word (places among the frequent words) and n over a single column of texts."""
+def packed(**columns: np.ndarray) -> bytes:
+    """Columns of equal length as one compressed value."""
+    batch = pa.RecordBatch.from_pydict(columns)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(values: list[bytes]) -> dict[str, np.ndarray]:
+    tables = [pa.ipc.open_stream(v).read_all() for v in values]
+    return {c: np.concatenate([t.column(c).to_numpy() for t in tables]) for c in tables[0].column_names} if tables else {}
+
+
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each pair."""
+    return mixed(mixed(before.view(np.uint64)) ^ word.view(np.uint64))
+
+
+def dealt(buckets: int, before: np.ndarray, word: np.ndarray, **more: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """Pairs, packed by bucket."""
+    by_word, by_context = mixed(word.view(np.uint64)), mixed(before.view(np.uint64))
+    spread = (before >= 0) & (before < PAIR_WORDS)
+    key = np.where(word < 0, by_word, np.where(spread, pair_keys(before, word), by_context))
+    bucket = (key % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    columns = {k: v[order] for k, v in {"before": before, "word": word, **more}.items()}
+    ends = np.append(starts[1:], len(order))
+    return found.tolist(), [packed(**{k: v[i:j] for k, v in columns.items()}) for i, j in zip(starts, ends)]
+
+
+def count_pairs(texts: DataFrame, words, buckets: int) -> DataFrame:
+    """All pairs of a single column of texts, one row for each bucket.
+
+    Columns: bucket, pairs (packed before, word, n, and n_word, the word's own count), and
+    ``frequency``, the numbers of pairs that were seen once, twice and so on.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordCoder(words.value)
-        total = np.zeros(PAIR_WORDS**2, np.int32)
+        coder, held = WordCoder(words.value), []
+
+        def counts() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+            keys = coder.keys()
+            found = dealt(buckets, keys[pairs >> 32], keys[pairs & 0xFFFFFFFF], n=n)
+            return pa.RecordBatch.from_arrays([pa.array(found[0], pa.int32()), pa.array(found[1], pa.binary())], ["bucket", "pairs"])
+
         for batch in batches:
             for part in bounded_slices(batch.column(0)):
+                if len(coder.codes) > CACHED_WORDS:
+                    yield counts()
+                    coder, held = WordCoder(words.value), []
                 codes, ends = coder.encode(part.to_pylist())
-                places = coder.places[codes]
-                before = contexts(places, ends)
-                both = (np.minimum(before, places) >= 0) & (np.maximum(before, places) < PAIR_WORDS)
-                keys, n = np.unique(before[both] * PAIR_WORDS + places[both], return_counts=True)
-                total[keys] += n.astype(np.int32)
-        keys = np.flatnonzero(total)
-        for at in range(0, len(keys), 200_000):
-            part = keys[at : at + 200_000]
-            columns = [part // PAIR_WORDS, part % PAIR_WORDS, total[part]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in columns], ["before", "word", "n"])
-
-    pairs = texts.mapInArrow(counted, "before int, word int, n int")
-    return pairs.groupBy("before", "word").agg(F.sum("n").alias("n"))
-
-
-def pair_level(pairs: pa.Table, words: WordLevel) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each seen pair (NaN for others), and each context's log back-off weight."""
-    table, weights = np.full((PAIR_WORDS, PAIR_WORDS), np.nan, np.float32), np.zeros(PAIR_WORDS)
-    before, word, n = (pairs.column(c).to_numpy() for c in ("before", "word", "n"))
-    if not len(n):
-        return table, weights
-    seen, frequency = np.unique(n, return_counts=True)
-    ratios = discounts(dict(zip(seen.tolist(), frequency.tolist())))
-    share = n * np.where(n <= DISCOUNTED, ratios[np.minimum(n, DISCOUNTED)], 1) / words.counts[before]
-    given = np.bincount(before, share, PAIR_WORDS)
-    lower = np.bincount(before, 10 ** words.katz(words.counts[word]), PAIR_WORDS)
+                held.append(contexts(codes, ends) << 32 | codes)
+        yield counts()
+
+    def merged(group: pa.Table) -> pa.Table:
+        pairs = unpacked(group.column("pairs").to_pylist())
+        keys = pair_keys(pairs["before"], pairs["word"])
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        n = np.add.reduceat(pairs["n"][order], starts)
+        before, word = pairs["before"][order[starts]], pairs["word"][order[starts]]
+        n_word = words.value.counts[np.maximum(word, 0)]
+        rare = np.flatnonzero(word < 0)
+        # All pairs of a rare word are in this bucket.
+        _, which = np.unique(word[rare], return_inverse=True)
+        n_word[rare] = np.bincount(which, n[rare])[which] if len(rare) else 0
+        order = np.argsort(before)
+        data = packed(before=before[order], word=word[order], n=n[order], n_word=n_word[order])
+        frequency = np.bincount(n[n <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:]
+        return pa.table(
+            {"bucket": group.column("bucket")[:1], "pairs": pa.array([data], pa.binary()), "frequency": [frequency.tolist()]}
+        )
+
+    pairs = texts.mapInArrow(counted, "bucket int, pairs binary")
+    return pairs.groupBy("bucket").applyInArrow(merged, "bucket int, pairs binary, frequency array<bigint>")
+
+
+def pair_ratios(pairs: DataFrame) -> np.ndarray:
+    """Good-Turing ratios of the counts of pairs."""
+    totals = pairs.select(*[F.sum(F.col("frequency")[r]) for r in range(DISCOUNTED + 1)]).first()
+    return discounts({r: n or 0 for r, n in enumerate(totals, 1)})
+
+
+def kept_counts(n: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    return n * np.where(n <= DISCOUNTED, ratios[np.minimum(n, DISCOUNTED)], 1)
+
+
+def context_sums(pairs: DataFrame, words, ratios: np.ndarray) -> DataFrame:
+    """For each context the kept counts of the words seen after it, and these words' own probability."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0):
+                p = unpacked([data.as_py()])
+                starts = np.flatnonzero(np.append(True, np.diff(p["before"]) != 0))
+                sums = [np.add.reduceat(x, starts) for x in (kept_counts(p["n"], ratios), 10 ** words.value.katz(p["n_word"]))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (p["before"][starts], *sums)], ["word", "kept", "lower"])
+
+    sums = pairs.select("pairs").mapInArrow(summed, "word bigint, kept double, lower double")
+    return sums.groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("lower").alias("lower"))
+
+
+def context_values(n: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log back-off weights of contexts, and what a seen pair's score gets in place of the weight."""
     # A context that leaves nothing over gives half a count to the words not seen after it.
-    contexts_seen = np.zeros(PAIR_WORDS)
-    contexts_seen[: len(words.counts)] = words.counts[:PAIR_WORDS]
-    left = np.maximum(1 - given, 0.5 / np.maximum(contexts_seen, 1))
-    scale = np.where(given > 0, (1 - left) / np.where(given > 0, given, 1), 1)
-    table[before, word] = np.log10(share * scale[before])
-    weights = np.where(given > 0, np.log10(left / np.maximum(1 - lower, 1e-12)), 0.0)
-    return table, weights
-
-
-SCORED = pa.struct(
-    [(n, pa.int64()) for n in ("n_tokens", "n_known")]
-    + [(n, pa.float64()) for n in ("base_score", "score")]
-    + [("rare", pa.list_(pa.int64()))]
+    left = np.maximum(1 - kept / n, 0.5 / n)
+    weights = np.log10(left / np.maximum(1 - lower, 1e-12))
+    return weights, np.log10((1 - left) / kept) - weights
+
+
+def with_context_values(contexts: DataFrame) -> DataFrame:
+    """word, n, weight and gain from word, n, kept and lower."""
+
+    def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = context_values(*[batch.column(c).to_numpy() for c in ("n", "kept", "lower")])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), *map(pa.array, values)], ["word", "n", "weight", "gain"])
+
+    return contexts.select("word", "n", "kept", "lower").mapInArrow(valued, "word bigint, n bigint, weight double, gain double")
+
+
+def frequent_pairs(pairs: DataFrame, words: WordLevel, ratios: np.ndarray, size: int) -> np.ndarray:
+    """What a seen pair of the ``size`` most frequent words adds to the score of its backed-off word."""
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0):
+                p = unpacked([data.as_py()])
+                both = (np.minimum(p["before"], p["word"]) >= 0) & (np.maximum(p["before"], p["word"]) < size)
+                columns = [pa.array(p["before"][both], pa.int32()), pa.array(p["word"][both], pa.int32()), pa.array(p["n"][both])]
+                yield pa.RecordBatch.from_arrays(columns, ["before", "word", "n"])
+
+    found = pairs.select("pairs").mapInArrow(frequent, "before int, word int, n bigint").toArrow()
+    before, word, n = (found.column(c).to_numpy() for c in ("before", "word", "n"))
+    table = np.zeros((size, size), np.float32)
+    table[before, word] = np.log10(kept_counts(n, ratios)) - words.katz(words.counts[word]) + words.gains[before]
+    return table
+
+
+SCORED = {
+    "row": pa.int64(),
+    "n_tokens": pa.int64(),
+    "n_known": pa.int64(),
+    "base_score": pa.float64(),
+    "score": pa.float64(),
+    "rare": pa.list_(pa.int64()),
+    "bucket": pa.int32(),
+    "pairs": pa.binary(),
+}
+SCORED_DDL = (
+    "row bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>, bucket int, pairs binary"
 )
-SCORED_DDL = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double, rare: array<bigint>>"
 
 
-def _score_part(coder: WordCoder, texts: list[str], table: np.ndarray, weights: np.ndarray) -> pa.Array:
-    codes, ends = coder.encode(texts)
-    places, counts = coder.places[codes], coder.counts[codes]
+def score_texts(docs: DataFrame, words, table, buckets: int) -> DataFrame:
+    """Scores of ``doc_id, text`` as far as executors know the words, and the pairs to be looked up.
+
+    A row has either a document or, with a bucket, packed pairs of many documents.
+    """
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, row = WordCoder(words.value), TaskContext.get().partitionId() << 33
+        for batch in batches:
+            ids, at = batch.column(0), 0
+            for part in bounded_slices(batch.column(1)):
+                codes, ends = coder.encode(part.to_pylist())
+                rows = np.arange(row, row + len(part))
+                found, pairs = _score_part(coder, codes, ends, table.value)
+                yield _scored_rows(ids.slice(at, len(part)), row=rows, **found)
+                if pairs.any():
+                    keys = coder.keys()[codes]
+                    of = np.repeat(rows, np.diff(ends, prepend=0))
+                    bucket, data = dealt(buckets, contexts(keys, ends)[pairs], keys[pairs], row=of[pairs])
+                    yield _scored_rows(pa.nulls(len(data), ids.type), bucket=bucket, pairs=data)
+                row, at = row + len(part), at + len(part)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(scored, f"doc_id {kind}, {SCORED_DDL}")
+
+
+def _scored_rows(ids: pa.Array, **columns) -> pa.RecordBatch:
+    rest = [pa.array(columns[c], t) if c in columns else pa.nulls(len(ids), t) for c, t in SCORED.items()]
+    return pa.RecordBatch.from_arrays([ids, *rest], ["doc_id", *SCORED])
+
+
+def _score_part(coder: WordCoder, codes: np.ndarray, ends: np.ndarray, table: np.ndarray) -> tuple[dict, np.ndarray]:
+    """Columns of scores, and which tokens form a pair that is not in ``table``."""
+    words, places, counts = coder.words, coder.places[codes], coder.counts[codes]
     before = contexts(places, ends)
-    has_context = (before >= 0) & (before < PAIR_WORDS)
-    paired = has_context & (places >= 0) & (places < PAIR_WORDS)
-    by_pair = np.full(len(codes), np.nan)
-    by_pair[paired] = table[before[paired], places[paired]]
     known = counts >= 0
-    lower = np.where(known, coder.words.katz(np.maximum(counts, 0)), 0.0)
-    backed_off = lower + np.where(has_context, weights[np.where(has_context, before, 0)], 0.0)
-    score = np.where(np.isnan(by_pair), backed_off, by_pair)
-    base = np.where(known, coder.words.base(np.maximum(counts, 0)), 0.0)
+    at = np.maximum(counts, 0)
+    # Every token is also a context once, so its own back-off weight can be added here.
+    score = np.where(known, words.katz(at) + words.weights[np.maximum(places, 0)], 0.0)
+    shared = (np.minimum(before, places) >= 0) & (np.maximum(before, places) < len(table))
+    score[shared] += table[before[shared], places[shared]]
     starts = np.append(0, ends[:-1])
     rare = np.append(0, np.cumsum(~known))
-    columns = [
-        pa.array(ends - starts),
-        pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
-        pa.array(np.add.reduceat(base, starts)),
-        pa.array(np.add.reduceat(score, starts)),
-        pa.ListArray.from_arrays(pa.array(np.append(0, rare[ends]), pa.int32()), pa.array(coder.hashes[codes[~known]])),
-    ]
-    return pa.StructArray.from_arrays(columns, fields=list(SCORED))
+    found = {
+        "n_tokens": ends - starts,
+        "n_known": np.add.reduceat(known, starts, dtype=np.int64),
+        "base_score": np.add.reduceat(np.where(known, words.base(at), 0.0), starts),
+        "score": np.add.reduceat(score, starts),
+        "rare": pa.ListArray.from_arrays(pa.array(np.append(0, rare[ends]), pa.int32()), pa.array(coder.hashes[codes[~known]])),
+    }
+    return found, ~shared
 
 
-def score_documents(docs: DataFrame, training: Column) -> DataFrame:
+def look_up_pairs(pairs: DataFrame, asked: DataFrame, words, ratios: np.ndarray) -> DataFrame:
+    """What seen pairs add to the scores of rows: row, word, seen, score.
+
+    Where the context is a rare word, ``word`` names it: its gain is still to be added. In other rows
+    ``word`` is the row, which is no word's hash.
+    """
+
+    def looked_up(group: pa.Table) -> pa.Table:
+        is_table = group.column("is_table").to_numpy()
+        data = group.column("pairs").to_pylist()
+        table = unpacked([d for d, t in zip(data, is_table) if t])
+        wanted = unpacked([d for d, t in zip(data, is_table) if not t])
+        if not table or not wanted:
+            return pa.table({c: pa.array([], t) for c, t in LOOKED_UP.items()})
+        own = pair_keys(table["before"], table["word"])
+        order = np.argsort(own)
+        own = own[order]
+        keys = pair_keys(wanted["before"], wanted["word"])
+        by_key = np.argsort(keys)
+        keys = keys[by_key]
+        at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
+        hit = own[at] == keys
+        at, by_key = order[at[hit]], by_key[hit]
+        before, row = wanted["before"][by_key], wanted["row"][by_key]
+        level = words.value
+        score = (np.log10(kept_counts(table["n"], ratios)) - level.katz(table["n_word"]))[at]
+        score += np.where(before >= 0, level.gains[np.maximum(before, 0)], 0.0)
+        rows, which = np.unique(row, return_inverse=True)
+        rare = before < 0
+        columns = [
+            np.append(rows, row[rare]),
+            np.append(rows, before[rare]),
+            np.repeat([0, 1], [len(rows), rare.sum()]),
+            np.append(np.bincount(which, score, len(rows)), np.zeros(rare.sum())),
+        ]
+        return pa.table({c: pa.array(x, t) for (c, t), x in zip(LOOKED_UP.items(), columns)})
+
+    both = pairs.select("bucket", "pairs", F.lit(True).alias("is_table"))
+    both = both.unionByName(asked.select("bucket", "pairs", F.lit(False).alias("is_table")))
+    return both.groupBy("bucket").applyInArrow(looked_up, "row bigint, word bigint, seen int, score double")
+
+
+LOOKED_UP = {"row": pa.int64(), "word": pa.int64(), "seen": pa.int32(), "score": pa.float64()}
+
+
+def score_documents(
+    docs: DataFrame, training: Column, shared_words: int = SHARED_WORDS, pair_words: int = PAIR_WORDS
+) -> DataFrame:
     """``doc_id`` and the scores of each text; the model learns from the rows where ``training`` holds."""
     spark = docs.sparkSession
     ready_workers(spark)
@@ -255,36 +450,46 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     folder = fresh_folder(spark, "word-model")
     count_words(texts).write.parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
-    words = word_level(counts)
-    if not words.tokens:
-        words = WordLevel(0, 0, discounts({}), 1.0, np.zeros(1, np.int64), np.zeros(1, np.int64))
+    words = word_level(counts, shared_words)
+    if not len(words.counts):
+        # A word that no text has keeps the arrays from being empty.
+        words.hashes, words.counts = np.zeros(1, np.int64), np.zeros(1, np.int64)
     shared = spark.sparkContext.broadcast(words)
-    count_pairs(texts, shared).write.parquet(f"{folder}/pairs")
-    pairs = spark.sparkContext.broadcast(pair_level(spark.read.parquet(f"{folder}/pairs").toArrow(), words))
-
-    @F.arrow_udf(SCORED_DDL)
-    def scored(column: pa.Array) -> pa.Array:
-        coder = WordCoder(shared.value)
-        parts = [_score_part(coder, part.to_pylist(), *pairs.value) for part in bounded_slices(column)]
-        return pa.concat_arrays(parts) if parts else pa.array([], SCORED)
-
-    rows = docs.select("doc_id", scored(text_or_empty("text")).alias("s"), F.monotonically_increasing_id().alias("row"))
-    rows = rows.select("doc_id", "row", "s.*").checkpoint()
-    return _with_rare_words(rows, counts, words).withColumn("train_tokens", F.lit(words.tokens).cast("long"))
-
-
-def _with_rare_words(rows: DataFrame, counts: DataFrame, words: WordLevel) -> DataFrame:
-    """Add what words unknown to the executors contribute, from the table of all word counts."""
-    rare = rows.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    rare = rare.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    buckets = words.tokens // BUCKET_TOKENS + 1
+    count_pairs(texts, shared, buckets).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    ratios = pair_ratios(pairs)
+    context_sums(pairs, shared, ratios).write.parquet(f"{folder}/contexts")
+    sums = spark.read.parquet(f"{folder}/contexts")
+    frequent = sums.where("word >= 0").toArrow()
+    places = frequent.column("word").to_numpy()
+    words.weights, words.gains = np.zeros(len(words.counts)), np.zeros(len(words.counts))
+    words.weights[places], words.gains[places] = context_values(
+        words.counts[places], frequent.column("kept").to_numpy(), frequent.column("lower").to_numpy()
+    )
+    rare_words = with_context_values(counts.join(sums.where("word < 0"), "word"))
+    shared = spark.sparkContext.broadcast(words)
+    table = spark.sparkContext.broadcast(frequent_pairs(pairs, words, ratios, pair_words))
+    score_texts(docs, shared, table, buckets).write.parquet(f"{folder}/scored")
+    scored = spark.read.parquet(f"{folder}/scored")
+    seen = look_up_pairs(pairs, scored.where("bucket IS NOT NULL"), shared, ratios)
+    rows = scored.where("bucket IS NULL").drop("bucket", "pairs")
+    return _with_looked_up(rows, seen, rare_words, words).withColumn("train_tokens", F.lit(words.tokens).cast("long"))
+
+
+def _with_looked_up(rows: DataFrame, seen: DataFrame, rare_words: DataFrame, words: WordLevel) -> DataFrame:
+    """Add what seen pairs contribute, and words unknown to the executors, from the table of rare words."""
+    rare = rows.select("row", F.explode("rare").alias("word"), F.lit(1).alias("times"), F.lit(0).alias("seen"), F.lit(0.0).alias("score"))
+    found = rare.unionByName(seen.withColumn("times", F.lit(0))).join(rare_words, "word", "left")
+    n, weight, gain = (F.coalesce(c, F.lit(0)) for c in ("n", "weight", "gain"))
     few = F.array(*[F.lit(float(x)) for x in words.katz(np.arange(DISCOUNTED + 1))])
-    many = F.log10(F.greatest("n", F.lit(1)) * F.lit(float(words.scale)))
-    katz = F.when(F.col("n") <= DISCOUNTED, F.get(few, F.least("n", F.lit(DISCOUNTED)).cast("int"))).otherwise(many)
-    base = F.log10((F.col("n") + 0.1) / F.lit(words.tokens + 0.1 * (words.distinct + 1)))
-    added = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known_more"),
+    many = F.log10(F.greatest(n, F.lit(1)) * F.lit(float(words.scale)))
+    katz = F.when(n <= DISCOUNTED, F.get(few, F.least(n, F.lit(DISCOUNTED)).cast("int"))).otherwise(many)
+    base = F.log10((n + 0.1) / F.lit(words.tokens + 0.1 * (words.distinct + 1)))
+    added = found.groupBy("row").agg(
+        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known_more"),
         F.sum(F.col("times") * base).alias("base_more"),
-        F.sum(F.col("times") * katz).alias("score_more"),
+        F.sum(F.col("score") + F.col("times") * (katz + weight) + F.col("seen") * gain).alias("score_more"),
     )
     plus = {"n_known": "known_more", "base_score": "base_more", "score": "score_more"}
     both = rows.drop("rare").join(added, "row", "left")

@@ -6,9 +6,11 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyspark.llm import chat_format, decontamination, exact_dedup, katz, near_dedup, pair_bpe, sharding, token_counts, token_files, toxicity
@@ -159,19 +161,39 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert len(places["many"]) <= 4
 
 
-def test_word_model_sums_to_one(spark):
-    texts = [f"a b c d{i % 7} a b e{i} f" for i in range(60)] + [None, ""]
-    docs = documents(spark, texts)
-    counts = katz.count_words(docs.selectExpr("coalesce(text, '') text"))
-    words = katz.word_level(counts)
-    assert abs((10 ** words.katz(words.counts)).sum() + words.unknown - 1) < 1e-9
-    shared = spark.sparkContext.broadcast(words)
-    table, weights = katz.pair_level(katz.count_pairs(docs.selectExpr("coalesce(text, '') text"), shared).toArrow(), words)
-    lower = 10 ** words.katz(words.counts)
-    for before in range(len(words.counts)):
-        row = table[before, : len(lower)]
-        total = np.where(np.isnan(row), 10 ** weights[before] * lower, 10.0**row).sum() + 10 ** weights[before] * words.unknown
-        assert abs(total - 1) < 1e-5
+@pytest.mark.parametrize("shared_words, pair_words", [(400_000, 2048), (12, 3), (0, 1)])
+def test_word_model_knows_all_pairs_and_sums_to_one(spark, monkeypatch, shared_words, pair_words):
+    monkeypatch.setattr(katz, "BUCKET_TOKENS", 100)
+    texts = [f"a b c d{i % 7} a b e{i} f g{i % 30} h{i % 30}" for i in range(60)] + [None, "", "a new b d1 e5", "h3 g3 h3"]
+    tokens = [[*(t or "").split(), ""] for t in texts]
+    learned = tokens[:62]
+    single = Counter(w for t in learned for w in t)
+    pairs = Counter((t[i - 1], w) for t in learned for i, w in enumerate(t))
+    words, ratios = (katz.discounts(Counter(c.values())) for c in (single, pairs))
+
+    def kept(n, ratio):
+        return n * ratio[n] if n <= katz.DISCOUNTED else n
+
+    total = single.total()
+    all_kept = sum(kept(n, words) for n in single.values())
+    unknown = max(1 - all_kept / total, 0.5 / total)
+    lower = {w: kept(n, words) * (1 - unknown) / all_kept for w, n in single.items()}
+    given, weights = {}, {}
+    for before, n in single.items():
+        after = {w: kept(k, ratios) / n for (b, w), k in pairs.items() if b == before}
+        left = max(1 - sum(after.values()), 0.5 / n)
+        given |= {(before, w): p * (1 - left) / sum(after.values()) for w, p in after.items()}
+        weights[before] = left / (1 - sum(lower[w] for w in after))
+        everything = [given.get((before, w), weights[before] * p) for w, p in lower.items()]
+        assert abs(sum(everything) + weights[before] * unknown - 1) < 1e-9
+
+    rows = katz.score_documents(documents(spark, texts), F.col("doc_id") < 62, shared_words, pair_words).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        t = tokens[r.doc_id]
+        chances = [given.get((t[i - 1], w), weights.get(t[i - 1], 1) * lower.get(w, unknown)) for i, w in enumerate(t)]
+        assert r.score == pytest.approx(np.log10(chances).sum(), abs=1e-4)
+        assert (r.n_tokens, r.n_known) == (len(t), sum(w in single for w in t))
 
 
 def test_toxic_words_are_learned_and_unlabelled_tables_score_zero(spark, tables):
