@@ -20,6 +20,9 @@ from tallyspark.llm.text_batches import tokenizer_path
 from tallyspark.session import fresh_folder
 from tallyspark.sources.tables import read_table
 
+# Documents from this similarity on are near-duplicates.
+NEAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects."""
@@ -35,7 +38,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    return near_dedup.without_near_copies(docs)
+    return near_dedup.without_near_copies(docs, NEAR_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Near-duplicate documents by fast similarity sketching, banding and exact verification.
 
 A document's set holds the hashes of its distinct runs of five words. Its sketch has one
-coordinate for each of ``BANDS * BAND_ROWS`` bins: in every round, all elements are hashed
+coordinate for each row of each of ``BANDS`` bands, its bins: in every round, all elements are hashed
 into the bins, and a bin that is still empty keeps its smallest value. After as many rounds as
 there are bins, each bin takes all elements in turn, so every coordinate is filled, also for
 the smallest set, and the share of equal coordinates is close to the similarity of two sets.
@@ -15,8 +15,8 @@ the smallest set, and the share of equal coordinates is close to the similarity
    A task returns only as many links as connect its documents.
 4. Connected documents form a component, named by its smallest id.
 
-Two sets at the similarity of 0.85 share no band once in about 300,000 pairs; such a pair is
-missed only if no chain of other links joins it.
+The rows of a band follow from the least similarity, so that two sets that just reach it share no
+band less than once in 100,000 pairs; such a pair is missed only if no chain of other links joins it.
 
 Words are runs of other characters than ASCII white space, with A-Z in lower case. A text of
 fewer than five words has its whole sequence as its only element. NULL, empty and blank texts have
@@ -43,7 +43,7 @@ from .text_batches import bounded_slices, ready_workers, text_or_empty
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-BANDS, BAND_ROWS = 40, 8
+BANDS = 40
 # Shingles whose documents are compared in one task.
 TASK_SHINGLES = 1_500_000
 SKETCH_DDL = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>>"
@@ -51,6 +51,11 @@ SKETCH = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("bands
 EMPTY = np.uint64(2**64 - 1)
 
 
+def band_rows(percent: int) -> int:
+    """The most rows a band may have for the least similarity, a percentage."""
+    return max((r for r in range(1, 33) if (1 - (percent / 100) ** r) ** BANDS < 1e-5), default=1)
+
+
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of 64-bit values, another one for each seed."""
     x = values + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
@@ -98,17 +103,18 @@ def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
 def band_keys(rows: np.ndarray) -> np.ndarray:
     """One hash for each band of each sketch."""
     keys = np.zeros((len(rows), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-    for k in range(BAND_ROWS):
-        keys = mixed(keys ^ rows[:, k::BAND_ROWS])
+    length = rows.shape[1] // BANDS
+    for k in range(length):
+        keys = mixed(keys ^ rows[:, k::length])
     return keys.view(np.int64)
 
 
-def sketch_texts(texts: pa.Array) -> pa.Array:
+def sketch_texts(texts: pa.Array, bins: int) -> pa.Array:
     rows = []
     for part in bounded_slices(texts, 1_000_000):
         sets = [shingles(t) for t in part.to_pylist()]
         full = [s for s in sets if len(s)]
-        keys = iter(band_keys(sketches(full, BANDS * BAND_ROWS)) if full else [])
+        keys = iter(band_keys(sketches(full, bins)) if full else [])
         rows += [
             {"n_shingles": len(s), "digest": hashlib.blake2b(s.tobytes(), digest_size=16).digest(), "bands": next(keys) if len(s) else []}
             for s in sets
@@ -148,23 +154,23 @@ def links_among(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT)
     return links
 
 
-def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links among the documents of one group of clusters or two blocks."""
     ids, sets = [], []
     for batch in batches:
         ids += batch.column("doc_id").to_pylist()
         for part in bounded_slices(batch.column("text")):
             sets += map(shingles, part.to_pylist())
-    found = links_among(np.array(ids), sets)
+    found = links_among(np.array(ids), sets, percent)
     yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def candidate_clusters(documents: DataFrame) -> DataFrame:
+def candidate_clusters(documents: DataFrame, percent: int) -> DataFrame:
     """(node, component) of representatives that may have a similar one, from ``rep, n_shingles, bands``."""
     entries = documents.select("rep", "n_shingles", F.explode("bands").alias("band"))
     crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     # Similar sets have similar sizes: they share one of two neighbouring size classes.
-    size_class = F.floor(F.log("n_shingles") / math.log(100 / PERCENT)).cast("int")
+    size_class = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int")
     members = entries.join(crowded, "band").select(
         "rep", "band", F.explode(F.array(size_class, size_class + 1)).alias("size_class")
     )
@@ -174,9 +180,9 @@ def candidate_clusters(documents: DataFrame) -> DataFrame:
     return connected_components(ties)
 
 
-def similar_links(docs: DataFrame, documents: DataFrame) -> DataFrame:
+def similar_links(docs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) between representatives."""
-    clusters = candidate_clusters(documents).join(documents.select(F.col("rep").alias("node"), "n_shingles"), "node")
+    clusters = candidate_clusters(documents, percent).join(documents.select(F.col("rep").alias("node"), "n_shingles"), "node")
     volumes = clusters.groupBy("component").agg(F.sum("n_shingles").alias("volume"))
     volumes = volumes.withColumn("blocks", F.ceil(2 * F.col("volume") / TASK_SHINGLES).cast("int"))
     volumes = volumes.checkpoint()
@@ -195,19 +201,27 @@ def similar_links(docs: DataFrame, documents: DataFrame) -> DataFrame:
     tasks = tasks.groupBy("doc_id").agg(F.collect_list("task").alias("tasks"))
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     dealt = texts.join(tasks, "doc_id").select("doc_id", "text", F.explode("tasks").alias("task"))
-    return dealt.groupBy("task").applyInArrow(_compared_group, "a bigint, b bigint")
 
+    def compared_group(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(compared(iter(group.combine_chunks().to_batches()), percent))
+
+    return dealt.groupBy("task").applyInArrow(compared_group, "a bigint, b bigint")
 
-def _compared_group(group: pa.Table) -> pa.Table:
-    return pa.Table.from_batches(compared(iter(group.combine_chunks().to_batches())))
 
+def components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """doc_id, text_key (hash of the text), n_shingles and component_id for each distinct document.
 
-def components(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (hash of the text), n_shingles and component_id for each distinct document."""
+    Sets are linked from a similarity of ``percent`` on.
+    """
     spark = docs.sparkSession
     ready_workers(spark)
     shared_root(spark)
-    sketched = F.arrow_udf(sketch_texts, SKETCH_DDL)
+    bins = BANDS * band_rows(percent)
+
+    @F.arrow_udf(SKETCH_DDL)
+    def sketched(texts: pa.Array) -> pa.Array:
+        return sketch_texts(texts, bins)
+
     text = text_or_empty("text")
     rows = docs.select("doc_id", F.xxhash64(text).alias("text_key"), sketched(text).alias("sketch"))
     rows = rows.select("doc_id", "text_key", "sketch.*").checkpoint()
@@ -216,7 +230,7 @@ def components(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )
     documents = documents.checkpoint()
-    links = similar_links(docs, documents.select("rep", "n_shingles", "bands"))
+    links = similar_links(docs, documents.select("rep", "n_shingles", "bands"), percent)
     joined = connected_components(links).withColumnRenamed("node", "rep")
     named = documents.select("digest", "rep").join(joined, "rep", "left")
     named = named.select("digest", F.coalesce("component", "rep").alias("component_id"))
@@ -225,9 +239,9 @@ def components(docs: DataFrame) -> DataFrame:
     return linked.unionByName(alone.select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest id of each component, with the columns of ``docs``."""
-    found = components(docs)
+    found = components(docs, percent)
     copies = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
     same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64(text_or_empty("text")) == F.col("_text"))
     return docs.join(copies, same, "left_anti")

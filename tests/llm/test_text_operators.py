@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyspark.llm import chat_format, decontamination, exact_dedup, katz, near_dedup, pair_bpe, sharding, token_counts, token_files, toxicity
 from tallyspark.llm.text_batches import tokenizer_path
 
@@ -113,6 +114,17 @@ def test_near_copies_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(parent)
 
 
+def test_the_pipeline_drops_copies_from_four_fifths_on(spark):
+    base = [f"w{i}" for i in range(200)]
+    # Every changed word takes five of 196 runs: the similarities are 0.81 and 0.77.
+    texts = [" ".join("changed" + w if i % 20 == 10 and i < 20 * n else w for i, w in enumerate(base)) for n in (0, 4)]
+    other = [f"v{i}" for i in range(200)]
+    texts += [" ".join("changed" + w if i % 20 == 10 and i < 20 * n else w for i, w in enumerate(other)) for n in (0, 5)]
+    docs = documents(spark, texts)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2, 3}
+    assert near_dedup.without_near_copies(docs).count() == 4
+
+
 def test_blocks_of_a_large_cluster_find_all_links(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "TASK_SHINGLES", 800)
     base = [f"w{i}" for i in range(200)]
