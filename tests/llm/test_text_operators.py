@@ -173,6 +173,19 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert len(places["many"]) <= 4
 
 
+@pytest.mark.parametrize("alone", [0, 160])
+def test_full_shards_exchange_copies(spark, alone):
+    texts = [f"text {i % 800}" for i in range(4000)] + [f"alone {i}" for i in range(alone)] + ["many"] * 450
+    rows = sharding.assign_shards(documents(spark, texts), shards=8).collect()
+    sizes = Counter(r.shard for r in rows)
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    places: dict[str, set[int]] = {}
+    for r in rows:
+        places.setdefault(texts[r.doc_id], set()).add(r.shard)
+    # Only a cut between two shards may split a group.
+    assert sum(len(p) > 1 for p in places.values()) <= 7
+
+
 @pytest.mark.parametrize("shared_words, pair_words", [(400_000, 2048), (12, 3), (0, 1)])
 def test_word_model_knows_all_pairs_and_sums_to_one(spark, monkeypatch, shared_words, pair_words):
     monkeypatch.setattr(katz, "BUCKET_TOKENS", 100)
