@@ -5,10 +5,10 @@ until one is left, and an odd last node is hashed alone. A node's label is the i
 so that it contains the labels of all nodes below.
 
 Nodes are made in blocks of ``LEVELS`` levels, each over a bounded number of nodes of the level below, and written
-to the shared folder. Proofs come from joins of labels: a node finds its parent by containment, with equality on the
-level and on the place that the parent's interval starts from; what is left of the parent's interval without the
-node's own is the label of its sibling. Leaves collect the siblings of their own block, and then those above from
-the block's top node, so no key of a join has more than a block's rows.
+to the shared folder with their labels and those of their parents. A row is joined with the one block that its rank
+falls into. There its siblings are the nodes whose parent's interval contains the rank while their own does not. The
+siblings further up are the same for all rows of a block, so blocks are joined with the blocks above them first, and
+no key of a join has more rows than a block.
 
 A leaf's digest names its fields' lengths, so no two rows give one text; NULL fields differ from empty ones. Rows
 with equal keys are ordered by their digests, and equal rows are leaves of their own. An empty table has no root.
@@ -17,7 +17,9 @@ with equal keys are ordered by their digests, and equal rows are leaves of their
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,13 +29,17 @@ from ..session import fresh_folder, prepare
 from ..sources.tables import read_table
 from .text_batches import ready_workers
 
-LEVELS = 10
+LEVELS = 5
+BLOCKS_PER_BATCH = 1000
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
-NODES = "tree string, level int, first bigint, last bigint, digest string"
-NODE_SCHEMA = pa.schema(
-    [("tree", pa.string()), ("level", pa.int32()), ("first", pa.int64()), ("last", pa.int64()), ("digest", pa.string())]
+NODE = [("first", pa.int64()), ("last", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("digest", pa.string())]
+# A block names the first leaf rank under it and its top node's digest. ``start`` and ``end`` label a node's parent.
+BLOCK = {"tree": pa.string(), "first": pa.int64(), "size": pa.int64(), "digest": pa.string(), "nodes": pa.list_(pa.struct(NODE))}
+BLOCK_DDL = (
+    "tree string, first bigint, size bigint, digest string, "
+    "nodes array<struct<first: bigint, last: bigint, start: bigint, end: bigint, digest: string>>"
 )
-PROOF = "array<struct<level: int, before: string, after: string>>"
+PROOF = "array<struct<before: string, after: string>>"
 
 
 def row_digest(fields: dict[str, Column]) -> Column:
@@ -59,92 +65,95 @@ def ranked(leaves: DataFrame, order: list[str], folder: str) -> DataFrame:
     return numbered.withColumn("rank", F.col("before") + F.col("inside")).drop("part", "inside", "before")
 
 
-def _block_nodes(low: int) -> Callable[[pa.Table], pa.Table]:
-    """Function that makes all nodes over a block of nodes of level ``low``, and repeats these."""
+def levels_of(size: int) -> int:
+    """Levels above the leaves of a tree."""
+    return (size - 1).bit_length()
 
-    def made(block: pa.Table) -> pa.Table:
-        block = block.sort_by("first")
-        tree, size = block.column("tree")[0].as_py(), block.column("size")[0].as_py()
-        digests, start = block.column("digest").to_pylist(), block.column("first")[0].as_py()
-        rows = []
-        for level in range(low, min(low + LEVELS, (size - 1).bit_length()) + 1):
-            if level > low:
-                digests = [hashlib.sha256("".join(digests[i : i + 2]).encode()).hexdigest() for i in range(0, len(digests), 2)]
-            width = 1 << level
-            firsts = range(start, start + width * len(digests), width)
-            rows += [(tree, level, first, min(first + width, size) - 1, digest) for first, digest in zip(firsts, digests)]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), NODE_SCHEMA.types)], schema=NODE_SCHEMA)
 
-    return made
+def make_block(low: int, high: int, tree: str, size: int, first: int, digests: list[str]) -> tuple:
+    """A block up to level ``high`` over consecutive nodes of level ``low``, the first of them at leaf rank ``first``."""
+    nodes = []
+    for level in range(low, min(high, levels_of(size))):
+        ends = [min(first + (i << level), size) for i in range(len(digests) + 1)]
+        for i, digest in enumerate(digests):
+            run = i - i % 2
+            nodes.append((ends[i], ends[i + 1] - 1, ends[run], ends[min(run + 2, len(digests))] - 1, digest))
+        digests = [hashlib.sha256("".join(digests[i : i + 2]).encode()).hexdigest() for i in range(0, len(digests), 2)]
+    return tree, first, size, digests[0], nodes
 
 
-def _place(rank: str, level: Column | int) -> Column:
+def _start(rank: str, level: int) -> Column:
     """Where the node of ``level`` over a leaf rank starts."""
-    step = F.lit(1).cast("bigint")
-    step = F.call_function("shiftleft", step, F.lit(level) if isinstance(level, int) else level)
-    return F.col(rank) - F.col(rank) % step
+    return F.col(rank) - F.col(rank) % F.lit(1 << level)
 
 
 def grow(leaves: DataFrame, folder: str) -> list[DataFrame]:
-    """Nodes over ``tree, rank, size, digest`` rows, one table for each block of levels, the lowest first."""
-    spark = leaves.sparkSession
+    """Blocks over ``tree, rank, size, digest`` rows, one table for each tier of levels, the lowest first."""
     largest = leaves.agg(F.max("size")).first()[0] or 0
-    sizes = leaves.select("tree", "size").distinct()
-    below = leaves.select("tree", "size", F.col("rank").alias("first"), "digest")
-    blocks: list[DataFrame] = []
-    while not blocks or (largest - 1).bit_length() > LEVELS * len(blocks):
-        low = LEVELS * len(blocks)
-        dealt = below.withColumn("block", _place("first", low + LEVELS)).groupBy("tree", "block")
-        dealt.applyInArrow(_block_nodes(low), NODES).write.parquet(f"{folder}/{low}")
-        blocks.append(spark.read.parquet(f"{folder}/{low}"))
-        # Only trees with more than this top node go on.
-        top = blocks[-1].where(F.col("level") == low + LEVELS).join(sizes, "tree")
-        below = top.where(F.col("size") > 1 << (low + LEVELS)).select("tree", "size", "first", "digest")
-    return blocks
-
-
-def tops(blocks: list[DataFrame]) -> DataFrame:
-    """The last node of each tree: tree, digest."""
-    best = [b.groupBy("tree").agg(F.max_by(F.struct("level", "digest"), "level").alias("top")) for b in blocks]
-    found = best[0]
-    for more in best[1:]:
-        found = found.unionByName(more)
-    return found.groupBy("tree").agg(F.max("top")["digest"].alias("digest"))
-
-
-def siblings(nodes: DataFrame) -> DataFrame:
-    """For each node with a parent in the table: tree, level, first, and the digests beside it (before, after)."""
-    parents = nodes.select("tree", (F.col("level") - 1).alias("level"), F.col("first").alias("start"), F.col("last").alias("end"))
-    inside = nodes.withColumn("start", _place("first", F.col("level") + 1)).join(parents, ["tree", "level", "start"])
-    # The parent's interval without the node's own is the sibling's; it is empty for a node hashed alone.
-    left = F.col("start") < F.col("first")
-    other = F.when(left, F.col("start")).when(F.col("last") < F.col("end"), F.col("last") + 1)
-    inside = inside.select("tree", "level", "first", left.alias("left"), other.alias("other"))
-    others = nodes.select("tree", "level", F.col("first").alias("other"), "digest")
-    found = inside.join(others, ["tree", "level", "other"], "left")
-    digest = F.coalesce("digest", F.lit(""))
-    return found.select(
-        "tree", "level", "first", F.when(F.col("left"), digest).otherwise("").alias("before"), F.when(F.col("left"), "").otherwise(digest).alias("after")
-    )
+    below = leaves.select("tree", F.col("rank").alias("first"), "size", "digest")
+    tiers: list[DataFrame] = []
+    while not tiers or levels_of(largest) > LEVELS * len(tiers):
+        low = LEVELS * len(tiers)
+
+        def made(batches: Iterator[pa.RecordBatch], low: int = low, high: int = low + LEVELS) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+            blocks = groupby(rows, lambda row: (row[0], row[1] >> high))
+            found = (list(block) for _, block in blocks)
+            built = (make_block(low, high, b[0][0], b[0][2], b[0][1], [row[3] for row in b]) for b in found)
+            while some := list(islice(built, BLOCKS_PER_BATCH)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), BLOCK.values())], list(BLOCK))
+
+        dealt = below.repartition("tree", _start("first", low + LEVELS)).sortWithinPartitions("tree", "first")
+        dealt.mapInArrow(made, BLOCK_DDL).write.parquet(f"{folder}/{low}")
+        tiers.append(leaves.sparkSession.read.parquet(f"{folder}/{low}"))
+        # Trees under one top node are complete.
+        below = tiers[-1].where(F.col("size") > 1 << (low + LEVELS)).drop("nodes")
+    return tiers
+
+
+def tops(tiers: list[DataFrame]) -> DataFrame:
+    """The blocks that hold the last node of a tree."""
+    found = [tier.where(F.col("size") <= 1 << (LEVELS * i)) for i, tier in enumerate(tiers, 1)]
+    # A small tree has no block in a higher tier.
+    return reduce(DataFrame.unionByName, found).select("tree", "digest")
+
+
+def siblings(rank: str, nodes: str) -> Column:
+    """What is beside a leaf rank on each level of a block, from below: structs of before and after.
+
+    One of them is empty, and both where a node was hashed alone, which has its parent's label.
+    """
+    at = F.col(rank)
+
+    def beside(node: Column) -> Column:
+        alone = (node["first"] == node["start"]) & (node["last"] == node["end"])
+        return at.between(node["start"], node["end"]) & (~at.between(node["first"], node["last"]) | alone)
+
+    def step(node: Column) -> Column:
+        before, after = (F.when(side, node["digest"]).otherwise("") for side in (node["last"] < at, node["first"] > at))
+        return F.struct(before.alias("before"), after.alias("after"))
 
+    return F.transform(F.filter(nodes, beside), step)
 
-def proofs(starts: DataFrame, blocks: list[DataFrame]) -> DataFrame:
-    """The siblings from each node of ``tree, first`` at the lowest level to its tree's top: tree, first, proof."""
+
+def prove(leaves: DataFrame, tiers: list[DataFrame], over: DataFrame) -> DataFrame:
+    """Add ``proof`` and the other columns of ``over`` to rows with ``tree, rank``.
+
+    ``over`` has one row for each tree; its ``proof`` goes on where the tree's own levels end.
+    """
     above = None
-    for number in reversed(range(len(blocks))):
-        low = LEVELS * number
-        own = starts if number == 0 else blocks[number].where(F.col("level") == low).select("tree", "first")
-        levels = own.select("tree", F.col("first").alias("start"), F.explode(F.sequence(F.lit(low), F.lit(low + LEVELS - 1))).alias("level"))
-        ancestors = levels.withColumn("first", _place("start", F.col("level"))).join(siblings(blocks[number]), ["tree", "level", "first"])
-        path = F.array_sort(F.collect_list(F.struct("level", "before", "after")))
-        found = own.join(ancestors.groupBy("tree", F.col("start").alias("first")).agg(path.alias("proof")), ["tree", "first"], "left")
-        found = found.withColumn("proof", F.coalesce("proof", F.array().cast(PROOF)))
+    for number, tier in reversed(list(enumerate(tiers, 1))):
+        complete = F.col("size") <= 1 << (LEVELS * number)
+        found = tier.where(complete).drop("size", "digest").join(over, "tree")
         if above is not None:
-            higher = above.select("tree", F.col("first").alias("block"), F.col("proof").alias("higher"))
-            found = found.withColumn("block", _place("first", low + LEVELS)).join(higher, ["tree", "block"], "left")
-            found = found.select("tree", "first", F.concat("proof", F.coalesce("higher", F.array().cast(PROOF))).alias("proof"))
+            higher = above.withColumnsRenamed({"first": "block", "nodes": "higher"})
+            lower = tier.where(~complete).drop("size", "digest").withColumn("block", _start("first", LEVELS * (number + 1)))
+            lower = lower.join(higher, ["tree", "block"])
+            lower = lower.withColumn("proof", F.concat(siblings("first", "higher"), "proof")).drop("block", "higher")
+            found = found.unionByName(lower)
         above = found
-    return above
+    rows = leaves.withColumn("first", _start("rank", LEVELS)).join(above, ["tree", "first"])
+    return rows.withColumn("proof", F.concat(siblings("rank", "nodes"), "proof")).drop("first", "nodes")
 
 
 def fold(leaf: Column | str, proof: Column | str) -> Column:
@@ -171,22 +180,14 @@ def manifest(leaves: DataFrame, order: list[str]) -> DataFrame:
     leaves.write.parquet(f"{folder}/rows")
     ranked(spark.read.parquet(f"{folder}/rows"), [*order, "leaf"], f"{folder}/dealt").write.parquet(f"{folder}/leaves")
     rows = spark.read.parquet(f"{folder}/leaves")
-    blocks = grow(rows.withColumnRenamed("leaf", "digest"), f"{folder}/nodes")
-    subroots = tops(blocks).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
+    tiers = grow(rows.withColumnRenamed("leaf", "digest"), f"{folder}/nodes")
+    subroots = tops(tiers).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     ranked(subroots, ["name"], f"{folder}/trees").write.parquet(f"{folder}/subroots")
     subroots = spark.read.parquet(f"{folder}/subroots")
     upper = grow(subroots, f"{folder}/upper")
-    subroots = subroots.withColumnRenamed("rank", "first")
-    root = tops(upper).first()
-    over = subroots.join(proofs(subroots.select("tree", "first"), upper), ["tree", "first"]).select(
-        F.col("name").alias("tree"),
-        F.col("digest").alias("subroot"),
-        F.lit(root.digest if root else None).cast("string").alias("root"),
-        F.col("proof").alias("over"),
-    )
-    rows = rows.withColumnRenamed("rank", "first")
-    found = rows.join(proofs(rows.select("tree", "first"), blocks), ["tree", "first"]).join(over, "tree")
-    return found.withColumn("proof", F.concat("proof", "over")).drop("first", "size", "over")
+    root = tops(upper).select("tree", F.col("digest").alias("root"), F.array().cast(PROOF).alias("proof"))
+    over = prove(subroots, upper, root).select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), "root", "proof")
+    return prove(rows, tiers, over).drop("rank", "size")
 
 
 def document_manifest(spark: SparkSession, tables: str) -> DataFrame:

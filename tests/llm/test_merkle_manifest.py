@@ -60,7 +60,7 @@ def in_order(rows):
     return sorted(map(tuple, rows), key=str)
 
 
-@pytest.mark.parametrize("levels", [1, 2, 10])
+@pytest.mark.parametrize("levels", [1, 2, 5])
 def test_manifest_equals_a_plain_tree(spark, scratch, monkeypatch, levels):
     monkeypatch.setattr(merkle_manifest, "LEVELS", levels)
     # Sizes of 1, 2, 3, 8 and 13 leaves; rows that differ only in NULL or empty fields, and one that is repeated.
