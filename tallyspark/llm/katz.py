@@ -10,7 +10,7 @@ frequent words, and of the pairs among the ``PAIR_WORDS`` most frequent ones, ar
 executor. All other pairs lie in buckets with a bounded number of pairs each; the pairs of the texts
 are dealt to the same buckets and looked up there. Rarer words are joined with the table of words.
 A pair's bucket follows from its word if that is rare, so that all counts of the word meet there,
-and otherwise from its context; the most frequent contexts are spread over all buckets.
+and otherwise from its context; contexts that would fill a good part of a bucket are spread over all of them.
 
 Words are runs of other characters than ASCII white space, with A-Z in lower case, known by a
 64-bit hash. Each text ends in an end token, which is also the context of every first word. NULL texts
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,9 @@ from .text_batches import bounded_slices, ready_workers, text_or_empty
 PAIR_WORDS = 2048
 SHARED_WORDS = 400_000
 # Training tokens for each bucket of pairs.
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 1_500_000
+# Bytes of texts whose tokens a task holds as arrays at a time.
+SLICE_BYTES = 1_500_000
 # Counts above this are taken as they are.
 DISCOUNTED = 5
 REMAINDERS = 10
@@ -75,10 +78,17 @@ class WordLevel:
     hashes: np.ndarray
     counts: np.ndarray
     scale: float = 0.0  # probability of one kept count
+    # The most frequent words whose pairs alone would fill a good part of a bucket.
+    heavy: int = 0
     # For each word as a context: its log back-off weight, and what a seen pair gets instead of it.
     weights: np.ndarray | None = None
     gains: np.ndarray | None = None
 
+    @cached_property
+    def order(self) -> np.ndarray:
+        """Places of the words in the order of their hashes; made once in each worker."""
+        return np.argsort(self.hashes)
+
     def base(self, counts: np.ndarray) -> np.ndarray:
         """Log-probability with a tenth of a count added to every word."""
         return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
@@ -123,7 +133,7 @@ class WordCoder:
             hashes = word_hashes(new)
             self.hashes = np.append(self.hashes, hashes)
             if self.words is not None:
-                order = np.argsort(self.words.hashes)
+                order = self.words.order
                 at = order[np.minimum(np.searchsorted(self.words.hashes, hashes, sorter=order), len(order) - 1)]
                 known = self.words.hashes[at] == hashes
                 self.places = np.append(self.places, np.where(known, at, -1))
@@ -153,7 +163,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(coder.hashes), pa.array(total)], ["word", "n"])
 
         for batch in batches:
-            for part in bounded_slices(batch.column(0)):
+            for part in bounded_slices(batch.column(0), SLICE_BYTES):
                 if len(coder.codes) > CACHED_WORDS:
                     yield counts()
                     coder, total = WordCoder(), np.zeros(0, np.int64)
@@ -181,7 +191,8 @@ def word_level(counts: DataFrame, shared_words: int = SHARED_WORDS) -> WordLevel
     frequent = counts.where(F.col("n") >= least).toArrow()
     hashes, n = frequent.column("word").to_numpy(), frequent.column("n").to_numpy()
     order = np.lexsort([hashes, -n, hashes != word_hashes([END])])
-    return WordLevel(tokens, distinct, ratios, unknown, hashes[order], n[order], (1 - unknown) / (kept or 1.0))
+    heavy = 1 + np.count_nonzero(n[order][1:] > BUCKET_TOKENS // 20)
+    return WordLevel(tokens, distinct, ratios, unknown, hashes[order], n[order], (1 - unknown) / (kept or 1.0), heavy)
 
 
 def packed(**columns: np.ndarray) -> bytes:
@@ -203,10 +214,10 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(mixed(before.view(np.uint64)) ^ word.view(np.uint64))
 
 
-def dealt(buckets: int, before: np.ndarray, word: np.ndarray, **more: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """Pairs, packed by bucket."""
+def dealt(buckets: int, heavy: int, before: np.ndarray, word: np.ndarray, **more: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """Pairs, packed by bucket; those of the ``heavy`` first contexts are spread over all buckets."""
     by_word, by_context = mixed(word.view(np.uint64)), mixed(before.view(np.uint64))
-    spread = (before >= 0) & (before < PAIR_WORDS)
+    spread = (before >= 0) & (before < heavy)
     key = np.where(word < 0, by_word, np.where(spread, pair_keys(before, word), by_context))
     bucket = (key % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
@@ -227,18 +238,24 @@ def count_pairs(texts: DataFrame, words, buckets: int) -> DataFrame:
         coder, held = WordCoder(words.value), []
 
         def counts() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+            pairs = np.concatenate([np.zeros(0, np.int64), *held])
+            held.clear()
+            pairs.sort()
+            starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+            pairs, n = pairs[starts], np.diff(starts, append=len(pairs))
             keys = coder.keys()
-            found = dealt(buckets, keys[pairs >> 32], keys[pairs & 0xFFFFFFFF], n=n)
+            found = dealt(buckets, words.value.heavy, keys[pairs >> 32], keys[pairs & 0xFFFFFFFF], n=n)
             return pa.RecordBatch.from_arrays([pa.array(found[0], pa.int32()), pa.array(found[1], pa.binary())], ["bucket", "pairs"])
 
         for batch in batches:
-            for part in bounded_slices(batch.column(0)):
+            for part in bounded_slices(batch.column(0), SLICE_BYTES):
                 if len(coder.codes) > CACHED_WORDS:
                     yield counts()
                     coder, held = WordCoder(words.value), []
                 codes, ends = coder.encode(part.to_pylist())
                 held.append(contexts(codes, ends) << 32 | codes)
+            # Idle memory would count against the executor.
+            pa.default_memory_pool().release_unused()
         yield counts()
 
     def merged(group: pa.Table) -> pa.Table:
@@ -351,7 +368,7 @@ def score_texts(docs: DataFrame, words, table, buckets: int) -> DataFrame:
         coder, row = WordCoder(words.value), TaskContext.get().partitionId() << 33
         for batch in batches:
             ids, at = batch.column(0), 0
-            for part in bounded_slices(batch.column(1)):
+            for part in bounded_slices(batch.column(1), SLICE_BYTES):
                 codes, ends = coder.encode(part.to_pylist())
                 rows = np.arange(row, row + len(part))
                 found, pairs = _score_part(coder, codes, ends, table.value)
@@ -359,9 +376,10 @@ def score_texts(docs: DataFrame, words, table, buckets: int) -> DataFrame:
                 if pairs.any():
                     keys = coder.keys()[codes]
                     of = np.repeat(rows, np.diff(ends, prepend=0))
-                    bucket, data = dealt(buckets, contexts(keys, ends)[pairs], keys[pairs], row=of[pairs])
+                    bucket, data = dealt(buckets, words.value.heavy, contexts(keys, ends)[pairs], keys[pairs], row=of[pairs])
                     yield _scored_rows(pa.nulls(len(data), ids.type), bucket=bucket, pairs=data)
                 row, at = row + len(part), at + len(part)
+            pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(scored, f"doc_id {kind}, {SCORED_DDL}")
