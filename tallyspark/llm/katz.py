@@ -196,17 +196,25 @@ def word_level(counts: DataFrame, shared_words: int = SHARED_WORDS) -> WordLevel
 
 
 def packed(**columns: np.ndarray) -> bytes:
-    """Columns of equal length as one compressed value."""
-    batch = pa.RecordBatch.from_pydict(columns)
+    """64-bit columns of equal length as one compressed value.
+
+    The first bytes of all numbers stand together, then the second ones and so on: most are zeros or repeats.
+    """
+    planes = {name: np.ascontiguousarray(column, np.int64).view(np.uint8).reshape(-1, 8).T.ravel() for name, column in columns.items()}
+    batch = pa.RecordBatch.from_pydict(planes)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
         stream.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
 def unpacked(values: list[bytes]) -> dict[str, np.ndarray]:
     tables = [pa.ipc.open_stream(v).read_all() for v in values]
-    return {c: np.concatenate([t.column(c).to_numpy() for t in tables]) for c in tables[0].column_names} if tables else {}
+
+    def numbers(planes: pa.ChunkedArray) -> np.ndarray:
+        return np.ascontiguousarray(planes.to_numpy().reshape(8, -1).T).view(np.int64).ravel()
+
+    return {c: np.concatenate([numbers(t.column(c)) for t in tables]) for c in tables[0].column_names} if tables else {}
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
