@@ -1,9 +1,11 @@
 """Layered warehouse tables: bronze, silver and gold.
 
 Every layer is a catalog database whose tables live under one root folder on
-shared storage. Replacing a table writes the new rows to a fresh version
-folder first and repoints the table only after the write succeeded, so a run
-that fails leaves the previous table readable and unchanged.
+shared storage. A table's rows lie in a version table with a folder of its own,
+and the table's name is a view of one version. Replacing a table writes a new
+version first and then points the view to it, which is a single change of the
+catalog: a run that stops at any moment leaves the old table or the new one,
+and readers of the old version are never cut off.
 """
 
 from __future__ import annotations
@@ -53,11 +55,27 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(layer))
+        return self.spark.catalog.tableExists(self.name(layer, table))
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
+    def _version(self, layer: str, table: str) -> str:
+        """The version table that the table's name points to."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('version')").collect()
+        return rows[0]["value"]
+
+    def _point(self, layer: str, table: str, version: str) -> str:
+        """Let the table's name stand for a complete version."""
+        name = self.name(layer, table)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('version' = '{version}') AS SELECT * FROM {version}")
+        return name
+
+    def _new_version(self, layer: str, table: str) -> tuple[str, str]:
+        """Name and folder of a version that does not exist yet."""
+        key = uuid.uuid4().hex[:12]
+        return f"{self.name(layer, table)}__{key}", f"{self.location(layer, table)}/v-{key}"
+
     def create_if_absent(
         self,
         layer: str,
@@ -67,14 +85,13 @@ class Warehouse:
         fmt: str = "parquet",
     ) -> str:
         """Create an empty table from a field list; an existing table is kept."""
-        name = self.name(layer, table)
+        if self.exists(layer, table):
+            return self.name(layer, table)
+        version, folder = self._new_version(layer, table)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{part} "
-            f"LOCATION '{_quote(self.location(layer, table))}'"
-        )
-        return name
+        self.spark.sql(f"CREATE TABLE {version} ({cols}) USING {fmt}{part} LOCATION '{_quote(folder)}'")
+        return self._point(layer, table, version)
 
     def replace(
         self,
@@ -84,43 +101,36 @@ class Warehouse:
         schema: T.StructType | None = None,
         partition_by: list[str] | None = None,
     ) -> str:
-        """Replace a table's rows and schema with ``df``.
-
-        The rows go to a new version folder; the table is repointed only after
-        the write has fully succeeded.
-        """
+        """Replace a table's rows and schema with ``df``."""
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        name = self.name(layer, table)
-        version = f"{self.location(layer, table)}/v-{uuid.uuid4().hex[:12]}"
+        version, folder = self._new_version(layer, table)
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(version)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        writer.save(folder)
         part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {name} USING parquet{part} LOCATION '{_quote(version)}'")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.spark.sql(f"CREATE TABLE {version} ({cols}) USING parquet{part} LOCATION '{_quote(folder)}'")
         if partition_by:
-            self.spark.catalog.recoverPartitions(name)
-        return name
+            self.spark.catalog.recoverPartitions(version)
+        return self._point(layer, table, version)
 
-    def insert(self, layer: str, table: str, df: DataFrame, overwrite: bool = False) -> str:
-        """Append to (or overwrite) an existing table, matching columns by name."""
-        name = self.name(layer, table)
-        target = self.spark.table(name).columns
-        df.select(*target).write.insertInto(name, overwrite=overwrite)
-        return name
+    def insert(self, layer: str, table: str, df: DataFrame) -> str:
+        """Append to an existing table, matching columns by name."""
+        version = self._version(layer, table)
+        df.select(*self.spark.table(version).columns).write.insertInto(version)
+        return self.name(layer, table)
 
     def external(self, layer: str, table: str, location: str, schema: T.StructType, fmt: str = "json") -> str:
         """Register an external table over delivered files; nothing is copied."""
-        name = self.name(layer, table)
+        version, _ = self._new_version(layer, table)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({cols}) USING {fmt} "
+            f"CREATE TABLE {version} ({cols}) USING {fmt} "
             f"OPTIONS (mode 'FAILFAST', multiLine 'false') LOCATION '{_quote(location)}'"
         )
-        return name
+        return self._point(layer, table, version)
 
     def refresh(self, layer: str, table: str) -> None:
-        self.spark.catalog.refreshTable(self.name(layer, table))
+        self.spark.catalog.refreshTable(self._version(layer, table))

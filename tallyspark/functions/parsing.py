@@ -71,11 +71,6 @@ def lenient_timestamp(c) -> Column:
     return F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd"))
 
 
-def lenient_date(c) -> Column:
-    """The UTC day of ``lenient_timestamp``."""
-    return F.to_date(lenient_timestamp(c))
-
-
 def price_is_valid(c) -> Column:
     """True when the text is a number under the warehouse's price rule."""
     text = strip_space(c)

@@ -33,9 +33,3 @@ def left_join_null_safe_keys(
         *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_only],
     )
     return matched.unionByName(unmatched)
-
-
-def dedupe_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Keep one row per key where rows sharing a key are exact copies."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,17 +150,16 @@ def run_silver_sales(wh: Warehouse, mode: str = "append") -> str:
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     bronze = wh.table("bronze", "sales")
-    wh.create_if_absent(
-        "silver",
-        "sales",
-        schemas.SILVER_SALES_BY_DAY,
-        partition_by=["purchase_day"],
-    )
     # Rebalance on the partition column: adaptive execution splits a busy day
     # over several tasks and merges quiet ones, so each day gets a few
     # well-sized files instead of one file per input task.
     rows = clean_sales(bronze).withColumn("purchase_day", F.to_date("purchase_date")).hint("rebalance", "purchase_day")
-    name = wh.insert("silver", "sales", rows, overwrite=(mode == "overwrite"))
+    by_day = ["purchase_day"]
+    if mode == "overwrite":
+        name = wh.replace("silver", "sales", rows, schemas.SILVER_SALES_BY_DAY, partition_by=by_day)
+    else:
+        wh.create_if_absent("silver", "sales", schemas.SILVER_SALES_BY_DAY, partition_by=by_day)
+        name = wh.insert("silver", "sales", rows)
     wh.replace("silver", "sales_quarantine", rejected_sales(bronze))
     return name
 
@@ -206,16 +206,30 @@ def daily_refresh(
 ) -> DataFrame:
     """The whole daily refresh: bronze loads, the three silver tables, then gold.
 
-    Each step runs only after the steps it reads have finished; an exception
-    stops every later step, and a failed replace leaves its table as it was.
+    Sales, customers and profiles are branches of their own: an error stops the rest of its branch and, for
+    customers and profiles, gold, while the others go on. Tables that a failed or stopped step would have replaced
+    stay as they were. All errors are raised together at the end.
     """
-    load_bronze_sales(wh, sales)
-    run_silver_sales(wh, mode=sales_mode)
-    load_bronze_customers(wh, customers)
-    run_silver_customers(wh)
-    load_bronze_profiles(wh, profiles_location)
-    run_silver_profiles(wh)
-    run_gold(wh)
+    errors: list[Exception] = []
+
+    def complete(*steps: Callable[[], object]) -> bool:
+        try:
+            for step in steps:
+                step()
+        except Exception as error:
+            errors.append(error)
+            return False
+        return True
+
+    complete(lambda: load_bronze_sales(wh, sales), lambda: run_silver_sales(wh, mode=sales_mode))
+    branches = [
+        complete(lambda: load_bronze_customers(wh, customers), lambda: run_silver_customers(wh)),
+        complete(lambda: load_bronze_profiles(wh, profiles_location), lambda: run_silver_profiles(wh)),
+    ]
+    if all(branches):
+        complete(lambda: run_gold(wh))
+    if errors:
+        raise ExceptionGroup("steps of the daily refresh failed", errors)
     return wh.table("gold", "user_profiles_enriched")
 
 

@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import session
-from ..plans.ingest import MAX_ATTEMPTS, RETRY_STATUSES
+from ..functions.json_text import array_elements
+from ..sources.sales_api import MAX_ATTEMPTS, RETRY_STATUSES
 from .sinks import split_batch_writer
 
 OUTPUT = T.StructType([
@@ -54,7 +55,7 @@ def decide(responses: list[dict]) -> tuple[str, object]:
     """Apply the paging rules to the responses of one feed-day seen so far.
 
     Returns ('waiting', None) while paging is still open, ('done', pages)
-    with the list of (page, items) read, or ('failed', reason).
+    with the list of (page, source texts of its records) read, or ('failed', reason).
     """
     by_page: dict[int, dict[int, dict]] = {}
     for r in responses:
@@ -80,11 +81,8 @@ def decide(responses: list[dict]) -> tuple[str, object]:
             return "done", read
         if status != 200:
             return "failed", f"page {page}: status {status}"
-        try:
-            items = json.loads(chosen["body"]) if chosen["body"] is not None else None
-        except ValueError:
-            items = None
-        if not isinstance(items, list):
+        items = array_elements(chosen["body"])
+        if items is None:
             return "failed", f"page {page}: body is not a JSON array"
         if not items:
             return "done", read
@@ -113,10 +111,11 @@ def _emit(feed: str, day: str, outcome: str, detail) -> pd.DataFrame:
         rows.append(("failed", feed, day, None, None, None, None, None, None, None, detail))
     else:
         for page, items in detail:
-            for i, rec in enumerate(items):
+            for i, raw in enumerate(items):
+                rec = json.loads(raw)
                 rec = rec if isinstance(rec, dict) else {}
                 rows.append((
-                    "record", feed, day, page, i, json.dumps(rec, ensure_ascii=False),
+                    "record", feed, day, page, i, raw,
                     _text(rec.get("client")), _text(rec.get("purchase_date")), _text(rec.get("product")),
                     _price(rec.get("price")), None,
                 ))

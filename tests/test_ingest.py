@@ -16,6 +16,9 @@ from tallyspark import schemas
 from tallyspark.plans import ingest
 
 
+RAW = "ingest_date date, feed string, page int, position int, record string"
+
+
 def _log(spark, rows):
     t0 = dt.datetime(2022, 8, 10, 1, 0, 0)
     full = [
@@ -195,7 +198,7 @@ def test_published_csv_keeps_text_and_plain_numbers(spark, scratch):
         '{"client": "a\\nb, \\"c\\"", "purchase_date": "2022-08-09", "product": " x ", "price": %s}' % p
         for p in ("12345678.5", "0.0005", "1E15", "1200", "-0.50", "0")
     ]
-    df = spark.createDataFrame([(dt.date(2022, 8, 9), "f", r) for r in records], "ingest_date date, feed string, value string")
+    df = spark.createDataFrame([(dt.date(2022, 8, 9), "f", 1, i, r) for i, r in enumerate(records)], RAW)
     ingest.publish_csv_day(ingest.parse_raw(df), f"{scratch}/out", "2022-08-09")
     back = ingest.read_published_csv(spark, f"{scratch}/out").collect()
     assert {r.client for r in back} == {'a\nb, "c"'} and {r["product"] for r in back} == {" x "}
@@ -205,8 +208,51 @@ def test_published_csv_keeps_text_and_plain_numbers(spark, scratch):
 def test_quarantine_of_a_mended_day_is_emptied(spark, scratch):
     def stage(price):
         record = '{"client": "a", "purchase_date": "2022-08-09", "product": "x", "price": %s}' % price
-        df = spark.createDataFrame([(dt.date(2022, 8, 9), "f", record)], "ingest_date date, feed string, value string")
+        df = spark.createDataFrame([(dt.date(2022, 8, 9), "f", 1, 1, record)], RAW)
         ingest.stage_avro(spark, ingest.parse_raw(df), ["2022-08-09"], f"{scratch}/avro", f"{scratch}/bad")
         return spark.read.schema("feed string, raw string, reason string, ingest_date date").parquet(f"{scratch}/bad").count()
 
     assert [stage("null"), stage("5")] == [1, 0]
+
+
+def test_records_are_kept_as_served(spark, scratch):
+    texts = ['{"price": 12.50,\n "price": 1e3}', "12345678901234567890.125", '"\\u00e9"', "null", '{"client": "é"}']
+    body = f"[ {texts[0]} , {texts[1]},{texts[2]},\n{texts[3]}]"
+    log = [
+        ("a", "2022-08-09", 1, 1, 200, body),
+        ("a", "2022-08-09", 2, 1, 200, f"[{texts[4]}]"),
+        ("a", "2022-08-09", 3, 1, 404, None),
+        ("b", "2022-08-09", 1, 1, 200, body),
+        ("b", "2022-08-09", 2, 1, 200, "[1] trailing"),
+        ("c", "2022-08-10", 1, 1, 200, None),
+    ]
+    found = ingest.land_as_served(spark, _log(spark, log), scratch).collect()
+    places = [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
+    assert sorted(map(tuple, found)) == sorted(("a", "2022-08-09", *place, text) for place, text in zip(places, texts))
+    assert {r.feed for r in spark.read.parquet(f"{scratch}/failed_feeds").collect()} == {"b", "c"}
+
+
+def test_scheduled_runs_are_done_once_and_mended(spark, scratch):
+    utc = dt.timezone.utc
+    first, last = dt.datetime(2022, 8, 8, 1, tzinfo=utc), dt.datetime(2022, 8, 10, 1, tzinfo=utc)
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    rows = {r.day: r for r in ingest.run_due_loads(spark, _log(spark, LOG), first, last, scratch).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Records of feed ok: one valid, one with a fraction (twice), two incomplete ones; feed emptyend: one valid.
+    nothing = (0, 0, 0, 0, 0, True)
+    days = [dt.date(2022, 8, d) for d in (8, 9, 10)]
+    assert {day: tuple(r)[2:] for day, r in rows.items()} == {days[0]: nothing, days[1]: (3, 2, 6, 2, 4, False), days[2]: nothing}
+    # The next pass asks only for the day that failed; its feeds are mended now.
+    later = [r for r in LOG if r[0] == "ok"] + [("broken", "2022-08-09", 1, 1, 200, _page(REC_A)), ("broken", "2022-08-09", 2, 1, 404, None)]
+    later += [("ok", "2022-08-08", 1, 1, 200, _page(REC_A)), ("ok", "2022-08-08", 2, 1, 404, None)]
+    rows = {r.day: r for r in ingest.run_due_loads(spark, _log(spark, later), first, last, scratch).collect()}
+    assert tuple(rows[days[0]])[2:] == nothing
+    assert tuple(rows[days[1]])[2:] == (2, 0, 7, 3, 4, True)
+    assert ingest.read_staged_avro(spark, f"{scratch}/stage").count() == 3
+
+
+def test_due_runs_are_daily_at_one_utc():
+    local = dt.timezone(dt.timedelta(hours=12))
+    runs = ingest.due_runs(dt.datetime(2022, 8, 1, 1, 30), dt.datetime(2022, 8, 4, 13, tzinfo=local))
+    assert [r.isoformat() for r in runs] == [f"2022-08-0{d}T01:00:00+00:00" for d in (2, 3, 4)]
+    assert ingest.due_runs(dt.datetime(2022, 8, 1, 2), dt.datetime(2022, 8, 1, 3)) == []
