@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from ..session import shared_root
 from ..sources.tables import read_table
-from .text_batches import bounded_slices, ready_workers, text_offsets, text_or_empty
+from .text_batches import bounded_slices, free_names, ready_workers, text_offsets, text_or_empty
 
 WINDOW = 10
-BLOCK_WORDS = 2_000_000
+# A block takes about 0.7 kB a word where it is built.
+BLOCK_WORDS = 400_000
 OVERLAP = pa.struct(
     [
         ("n_words", pa.int64()),
@@ -179,9 +180,7 @@ def _overlap(shared, text: str, earlier: Column | None = None) -> Column:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Only the documents that share no window with the benchmark, with the columns of ``docs``."""
-    out = "_overlap"
-    while out in docs.columns:
-        out += "_"
+    (out,) = free_names(docs, "_overlap")
     return with_overlap(docs, benchmark, out).where(F.size(f"{out}.spans") == 0).drop(out)
 
 

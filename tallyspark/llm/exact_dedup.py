@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text_batches import ready_workers, text_or_empty
+from .text_batches import free_names, ready_workers, text_or_empty
 
 TRIE_BYTES = 32_000_000
 Group = tuple[bytes, int | None, int]
@@ -181,9 +181,7 @@ def with_owner(docs: DataFrame, names: dict[str, str], keep: str = "largest") ->
 
 def without_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """One row of each text, with the columns of ``docs``."""
-    names = {"digest": "_digest", "owner": "_owner", "copies": "_copies"}
-    while set(names.values()) & set(docs.columns):
-        names = {k: f"_{v}" for k, v in names.items()}
+    names = dict(zip(("digest", "owner", "copies"), free_names(docs, "_digest", "_owner", "_copies")))
     owners = with_owner(docs, names, keep).where(F.col("doc_id").eqNullSafe(F.col(names["owner"])))
     alone = owners.where(F.col(names["copies"]) == 1)
     # Only here can rows repeat both id and text.

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import shared_root
 from ..sources.tables import read_table
-from .text_batches import bounded_slices, ready_workers, text_or_empty
+from .text_batches import bounded_slices, free_names, ready_workers, text_or_empty
 
 SHINGLE_WORDS = 5
 PERCENT = 85
@@ -242,8 +242,10 @@ def components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest id of each component, with the columns of ``docs``."""
     found = components(docs, percent)
-    copies = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64(text_or_empty("text")) == F.col("_text"))
+    copy_id, copy_text = free_names(docs, "_id", "_text")
+    copies = found.where(F.col("doc_id") != F.col("component_id"))
+    copies = copies.select(F.col("doc_id").alias(copy_id), F.col("text_key").alias(copy_text))
+    same = (F.col("doc_id") == F.col(copy_id)) & (F.xxhash64(text_or_empty("text")) == F.col(copy_text))
     return docs.join(copies, same, "left_anti")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -33,6 +33,14 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """Names for columns that are added for a while; like Spark, the choice doesn't tell upper from lower case."""
+    taken, end = {c.lower() for c in docs.columns}, ""
+    while any(f"{name}{end}".lower() in taken for name in names):
+        end += "_"
+    return [f"{name}{end}" for name in names]
+
+
 def bounded_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an Arrow text array into runs of about ``limit`` bytes; a longer text stands alone.
 
