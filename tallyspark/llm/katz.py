@@ -25,6 +25,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,7 @@ from .text_batches import bounded_slices, ready_workers, text_or_empty
 PAIR_WORDS = 2048
 SHARED_WORDS = 400_000
 # Training tokens for each bucket of pairs.
-BUCKET_TOKENS = 1_500_000
+BUCKET_TOKENS = 4_000_000
 # Bytes of texts whose tokens a task holds as arrays at a time.
 SLICE_BYTES = 1_500_000
 # Counts above this are taken as they are.
@@ -238,7 +239,7 @@ def dealt(buckets: int, heavy: int, before: np.ndarray, word: np.ndarray, **more
 def count_pairs(texts: DataFrame, words, buckets: int) -> DataFrame:
     """All pairs of a single column of texts, one row for each bucket.
 
-    Columns: bucket, pairs (packed before, word, n, and n_word, the word's own count), and
+    Columns: bucket, pairs (packed before, word, n, and n_word, the own count of a rare word), and
     ``frequency``, the numbers of pairs that were seen once, twice and so on.
     """
 
@@ -273,7 +274,7 @@ def count_pairs(texts: DataFrame, words, buckets: int) -> DataFrame:
         starts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
         n = np.add.reduceat(pairs["n"][order], starts)
         before, word = pairs["before"][order[starts]], pairs["word"][order[starts]]
-        n_word = words.value.counts[np.maximum(word, 0)]
+        n_word = np.zeros(len(word), np.int64)
         rare = np.flatnonzero(word < 0)
         # All pairs of a rare word are in this bucket.
         _, which = np.unique(word[rare], return_inverse=True)
@@ -295,6 +296,11 @@ def pair_ratios(pairs: DataFrame) -> np.ndarray:
     return discounts({r: n or 0 for r, n in enumerate(totals, 1)})
 
 
+def word_counts(words: WordLevel, pairs: dict[str, np.ndarray]) -> np.ndarray:
+    """The own count of each pair's word; only those of rare words are stored with the pairs."""
+    return np.where(pairs["word"] >= 0, words.counts[np.maximum(pairs["word"], 0)], pairs["n_word"])
+
+
 def kept_counts(n: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     return n * np.where(n <= DISCOUNTED, ratios[np.minimum(n, DISCOUNTED)], 1)
 
@@ -307,7 +313,7 @@ def context_sums(pairs: DataFrame, words, ratios: np.ndarray) -> DataFrame:
             for data in batch.column(0):
                 p = unpacked([data.as_py()])
                 starts = np.flatnonzero(np.append(True, np.diff(p["before"]) != 0))
-                sums = [np.add.reduceat(x, starts) for x in (kept_counts(p["n"], ratios), 10 ** words.value.katz(p["n_word"]))]
+                sums = [np.add.reduceat(x, starts) for x in (kept_counts(p["n"], ratios), 10 ** words.value.katz(word_counts(words.value, p)))]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (p["before"][starts], *sums)], ["word", "kept", "lower"])
 
     sums = pairs.select("pairs").mapInArrow(summed, "word bigint, kept double, lower double")
@@ -369,7 +375,7 @@ SCORED_DDL = (
 def score_texts(docs: DataFrame, words, table, buckets: int) -> DataFrame:
     """Scores of ``doc_id, text`` as far as executors know the words, and the pairs to be looked up.
 
-    A row has either a document or, with a bucket, packed pairs of many documents.
+    A row has either a document or packed pairs of many documents; both are dealt to buckets.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -380,7 +386,7 @@ def score_texts(docs: DataFrame, words, table, buckets: int) -> DataFrame:
                 codes, ends = coder.encode(part.to_pylist())
                 rows = np.arange(row, row + len(part))
                 found, pairs = _score_part(coder, codes, ends, table.value)
-                yield _scored_rows(ids.slice(at, len(part)), row=rows, **found)
+                yield _scored_rows(ids.slice(at, len(part)), row=rows, bucket=(rows % buckets).astype(np.int32), **found)
                 if pairs.any():
                     keys = coder.keys()[codes]
                     of = np.repeat(rows, np.diff(ends, prepend=0))
@@ -420,20 +426,25 @@ def _score_part(coder: WordCoder, codes: np.ndarray, ends: np.ndarray, table: np
     return found, ~shared
 
 
-def look_up_pairs(pairs: DataFrame, asked: DataFrame, words, ratios: np.ndarray) -> DataFrame:
-    """What seen pairs add to the scores of rows: row, word, seen, score.
+def look_up_pairs(pairs: DataFrame, scored: DataFrame, words, ratios: np.ndarray) -> DataFrame:
+    """The documents of ``scored``, and what seen pairs add to their scores: row, word, seen, score.
 
     Where the context is a rare word, ``word`` names it: its gain is still to be added. In other rows
     ``word`` is the row, which is no word's hash.
     """
-
     def looked_up(group: pa.Table) -> pa.Table:
+        documents = group.filter(pc.is_valid(group.column("n_tokens"))).drop_columns(["bucket", "pairs", "is_table"])
+        group = group.filter(pc.is_valid(group.column("pairs")))
+        return pa.concat_tables([documents, found_pairs(group)], promote_options="default").select(names)
+
+    def found_pairs(group: pa.Table) -> pa.Table:
         is_table = group.column("is_table").to_numpy()
         data = group.column("pairs").to_pylist()
         table = unpacked([d for d, t in zip(data, is_table) if t])
         wanted = unpacked([d for d, t in zip(data, is_table) if not t])
         if not table or not wanted:
             return pa.table({c: pa.array([], t) for c, t in LOOKED_UP.items()})
+        level = words.value
         own = pair_keys(table["before"], table["word"])
         order = np.argsort(own)
         own = own[order]
@@ -444,8 +455,7 @@ def look_up_pairs(pairs: DataFrame, asked: DataFrame, words, ratios: np.ndarray)
         hit = own[at] == keys
         at, by_key = order[at[hit]], by_key[hit]
         before, row = wanted["before"][by_key], wanted["row"][by_key]
-        level = words.value
-        score = (np.log10(kept_counts(table["n"], ratios)) - level.katz(table["n_word"]))[at]
+        score = (np.log10(kept_counts(table["n"], ratios)) - level.katz(word_counts(level, table)))[at]
         score += np.where(before >= 0, level.gains[np.maximum(before, 0)], 0.0)
         rows, which = np.unique(row, return_inverse=True)
         rare = before < 0
@@ -457,9 +467,11 @@ def look_up_pairs(pairs: DataFrame, asked: DataFrame, words, ratios: np.ndarray)
         ]
         return pa.table({c: pa.array(x, t) for (c, t), x in zip(LOOKED_UP.items(), columns)})
 
-    both = pairs.select("bucket", "pairs", F.lit(True).alias("is_table"))
-    both = both.unionByName(asked.select("bucket", "pairs", F.lit(False).alias("is_table")))
-    return both.groupBy("bucket").applyInArrow(looked_up, "row bigint, word bigint, seen int, score double")
+    table = pairs.select("bucket", "pairs", F.lit(True).alias("is_table"))
+    both = scored.withColumns({"is_table": F.lit(False), "word": F.lit(None).cast("bigint"), "seen": F.lit(None).cast("int")})
+    both = both.unionByName(table, allowMissingColumns=True)
+    names = [c for c in both.columns if c not in ("bucket", "pairs", "is_table")]
+    return both.groupBy("bucket").applyInArrow(looked_up, both.select(names).schema)
 
 
 LOOKED_UP = {"row": pa.int64(), "word": pa.int64(), "seen": pa.int32(), "score": pa.float64()}
@@ -496,10 +508,10 @@ def score_documents(
     rare_words = with_context_values(counts.join(sums.where("word < 0"), "word"))
     shared = spark.sparkContext.broadcast(words)
     table = spark.sparkContext.broadcast(frequent_pairs(pairs, words, ratios, pair_words))
-    score_texts(docs, shared, table, buckets).write.parquet(f"{folder}/scored")
+    look_up_pairs(pairs, score_texts(docs, shared, table, buckets), shared, ratios).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-    seen = look_up_pairs(pairs, scored.where("bucket IS NOT NULL"), shared, ratios)
-    rows = scored.where("bucket IS NULL").drop("bucket", "pairs")
+    seen = scored.where("n_tokens IS NULL").select("row", "word", "seen", "score")
+    rows = scored.where("n_tokens IS NOT NULL").drop("word", "seen")
     return _with_looked_up(rows, seen, rare_words, words).withColumn("train_tokens", F.lit(words.tokens).cast("long"))
 
 
