@@ -133,6 +133,6 @@ def test_paging_decision_waits_for_missing_pages():
     retry = {"page_id": 2, "page": 2, "attempt": 1, "status": 429, "body": "{}"}
     assert api_landing.decide([ok, retry])[0] == "waiting"
     end = {"page_id": 3, "page": 2, "attempt": 2, "status": 200, "body": "[]"}
-    assert api_landing.decide([ok, retry, end]) == ("done", [(1, [1])])
+    assert api_landing.decide([ok, retry, end]) == ("done", [(1, ["1"])])
     broken = {"page_id": 4, "page": 2, "attempt": 2, "status": 200, "body": None}
     assert api_landing.decide([ok, retry, broken])[0] == "failed"
