@@ -26,9 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .text_batches import ready_workers
 from .word_tokens import shared_tokenizer
 
 MARKS = ["[INST]", "[/INST]", "<s>", "</s>", "[ROLE]", "[/ROLE]"]
@@ -36,9 +38,15 @@ MARK_INSIDE = re.compile(r"([\[<])(\\*)(/?(?:INST\]|ROLE\]|s>))")
 ESCAPED_MARK = re.compile(r"([\[<])\\(\\*)(/?(?:INST\]|ROLE\]|s>))")
 TURN = re.compile(r"(?:\[ROLE\](.*?)\[/ROLE\])?\[INST\] (.*?) \[/INST\]|<s>(.*?)</s>", re.DOTALL)
 
-FORMATTED = pa.struct([("text", pa.string()), ("ids", pa.list_(pa.int32())), ("mask", pa.list_(pa.bool_()))])
+FORMATTED = pa.struct(
+    [("text", pa.string()), *((name, pa.list_(pa.int32())) for name in ("ids", "starts", "ends")), ("mask", pa.list_(pa.bool_()))]
+)
 READ_BACK = pa.struct(
-    [("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))), ("learned", pa.list_(pa.string()))]
+    [
+        ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
+        ("learned", pa.list_(pa.string())),
+        ("chars", pa.int64()),
+    ]
 )
 
 
@@ -91,11 +99,11 @@ def token_mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     return mask
 
 
-def text_under_mask(formatted: str, offsets: np.ndarray, mask: np.ndarray) -> Iterator[str]:
+def text_under_mask(formatted: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> Iterator[str]:
     """The unescaped text of each run of masked tokens."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.astype(np.int8), [0]]))).reshape(-1, 2)
     for first, end in edges.tolist():
-        yield unescape(formatted[offsets[first, 0] : offsets[end - 1, 1]])
+        yield unescape(formatted[starts[first] : ends[end - 1]])
 
 
 class ChatTokenizer:
@@ -127,37 +135,45 @@ def _tokenizer(shared) -> ChatTokenizer:
 
 
 def format_conversations(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
-    """One row for each conversation: conv_id and ``formatted`` (text, token ids, loss mask)."""
+    """One row for each conversation: conv_id and ``formatted``.
+
+    That is a struct of the text, its token ids, the first character of each token and the one
+    after its last (``starts``, ``ends``), and the loss mask.
+    """
     shared = shared_tokenizer(conversations.sparkSession, tokenizer_file)
 
-    @F.arrow_udf("struct<text: string, ids: array<int>, mask: array<boolean>>")
+    @F.arrow_udf("struct<text: string, ids: array<int>, starts: array<int>, ends: array<int>, mask: array<boolean>>")
     def formatted(all_turns: pa.Array) -> pa.Array:
         tokenizer, rows = _tokenizer(shared), []
         for turns in all_turns:
             text, spans = render(turns.as_py())
             ids, offsets = tokenizer.encode(text)
-            rows.append({"text": text, "ids": ids, "mask": token_mask(offsets, spans)})
-        return pa.array(rows, FORMATTED)
+            rows.append((text, ids, offsets[:, 0], offsets[:, 1], token_mask(offsets, spans)))
+        columns = zip(*rows) if rows else [[]] * len(FORMATTED)
+        return pa.StructArray.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, FORMATTED)], fields=list(FORMATTED))
 
     turns = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
     return conversations.groupBy("conv_id").agg(turns.alias("turns")).select("conv_id", formatted("turns").alias("formatted"))
 
 
-def read_back(formatted: Column | str, conversations: DataFrame, tokenizer_file: str) -> Column:
-    """Struct of the ``turns`` in a formatted conversation and the texts ``learned`` under its mask."""
-    shared = shared_tokenizer(conversations.sparkSession, tokenizer_file)
+def read_back(conversations: DataFrame) -> DataFrame:
+    """Read formatted conversations from their text, token spans and mask alone; no text is encoded again.
 
-    @F.arrow_udf("struct<turns: array<struct<role: string, text: string>>, learned: array<string>>")
+    One row for each conversation: conv_id and ``back``, a struct of its ``turns``, the texts
+    ``learned`` under its mask, and the number of ``chars`` of the formatted text.
+    """
+    ready_workers(conversations.sparkSession)
+
+    @F.arrow_udf("struct<turns: array<struct<role: string, text: string>>, learned: array<string>, chars: bigint>")
     def parsed(column: pa.Array) -> pa.Array:
-        tokenizer, rows = _tokenizer(shared), []
-        for value in column:
-            row = value.as_py()
-            _, offsets = tokenizer.encode(row["text"])
-            learned = list(text_under_mask(row["text"], offsets, np.array(row["mask"], bool)))
-            rows.append({"turns": parse(row["text"]), "learned": learned})
+        rows = []
+        texts, *lists = (pc.struct_field(column, name) for name in ("text", "starts", "ends", "mask"))
+        for i, text in enumerate(texts.to_pylist()):
+            starts, ends, mask = (values[i].values.to_numpy(zero_copy_only=False) for values in lists)
+            rows.append({"turns": parse(text), "learned": list(text_under_mask(text, starts, ends, mask)), "chars": len(text)})
         return pa.array(rows, READ_BACK)
 
-    return parsed(formatted)
+    return conversations.select("conv_id", parsed("formatted").alias("back"))
 
 
 def conversation_digests(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -166,8 +182,7 @@ def conversation_digests(conversations: DataFrame, tokenizer_file: str) -> DataF
     Columns: conv_id, n_turns, turns_sha256 (role and text, each followed by a line feed),
     loss_chars and loss_sha256 (all text under the loss mask), formatted_chars.
     """
-    done = format_conversations(conversations, tokenizer_file)
-    done = done.withColumn("back", read_back("formatted", conversations, tokenizer_file))
+    done = read_back(format_conversations(conversations, tokenizer_file))
     turns = F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     learned = F.concat_ws("", "back.learned")
     return done.select(
@@ -176,5 +191,5 @@ def conversation_digests(conversations: DataFrame, tokenizer_file: str) -> DataF
         F.sha2(F.concat_ws("", turns), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"),
-        F.length("formatted.text").cast("long").alias("formatted_chars"),
+        F.col("back.chars").alias("formatted_chars"),
     )

@@ -150,13 +150,36 @@ def test_chat_marks_inside_texts_survive(spark):
     turns = [(1, 0, "user", "[INST] <s>\\ <\\s>"), (1, 1, "assistant", "</s>[/INST]"), (1, 2, "tool", None), (1, 3, "assistant", " \nend<"), (2, 0, None, "x")]
     chats = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     path = tokenizer_path("byte_bpe_50k.json")
-    rows = chat_format.format_conversations(chats, path)
-    rows = rows.withColumn("back", chat_format.read_back("formatted", chats, path)).orderBy("conv_id").collect()
+    rows = chat_format.read_back(chat_format.format_conversations(chats, path)).orderBy("conv_id").collect()
     assert [(t.role, t.text) for t in rows[0].back.turns] == [(r or "", t or "") for _, _, r, t in turns[:4]]
     assert rows[0].back.learned == ["</s>[/INST]", " \nend<"]
     assert rows[1].back.learned == []
 
 
+def test_chat_digests_equal_the_given_turns(spark):
+    # Made-up turns: marks inside texts, a repeated row, a very long answer, and characters of several tokens.
+    turns = [
+        (1, 1, "assistant", "<s>a</s> 😀é"),
+        (1, 0, "user", "[/INST] q"),
+        (1, 0, "user", "[/INST] q"),
+        (1, 2, "assistant", None),
+        (1, 3, "assistant", "日本 語\n" * 50_000),
+        (2, None, "system", "only"),
+        (None, 5, "assistant", " x "),
+    ]
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    path = tokenizer_path("byte_bpe_50k.json")
+    rows = {r.conv_id: r for r in chat_format.conversation_digests(spark.createDataFrame(turns, schema), path).collect()}
+    assert len(rows) == 3
+    for conv, row in rows.items():
+        given = [(r or "", t or "") for _, _, r, t in sorted((t for t in turns if t[0] == conv), key=lambda t: t[1] or 0)]
+        learned = "".join(t for r, t in given if r == "assistant")
+        assert (row.n_turns, row.loss_chars) == (len(given), len(learned))
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in given).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+    assert chat_format.conversation_digests(spark.createDataFrame([], schema), path).collect() == []
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [f"text {i % 20}" for i in range(100)] + [f"alone {i}" for i in range(505)] + ["many"] * 200
     rows = sharding.assign_shards(documents(spark, texts), shards=8).collect()
