@@ -19,9 +19,11 @@ count as empty. Without training texts, every word has probability 1.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +112,8 @@ class WordCoder:
         self.reset()
 
     def reset(self) -> None:
-        self.codes: dict[bytes, int] = {}
+        # A new word gets the next code when it is looked up.
+        self.codes: dict[bytes, int] = defaultdict(count().__next__)
         self.hashes = np.zeros(0, np.int64)
         # Place among the most frequent words and count; -1 where the executor does not know the word.
         self.places, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -129,9 +132,9 @@ class WordCoder:
             tokens += text.encode().lower().split()
             tokens.append(END)
             ends.append(len(tokens))
-        if new := [w for w in set(tokens) if w not in self.codes]:
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-            hashes = word_hashes(new)
+        codes = np.fromiter(map(self.codes.__getitem__, tokens), np.int64, len(tokens))
+        if new := len(self.codes) - len(self.hashes):
+            hashes = word_hashes(list(islice(reversed(self.codes), new)))[::-1]
             self.hashes = np.append(self.hashes, hashes)
             if self.words is not None:
                 order = self.words.order
@@ -139,7 +142,7 @@ class WordCoder:
                 known = self.words.hashes[at] == hashes
                 self.places = np.append(self.places, np.where(known, at, -1))
                 self.counts = np.append(self.counts, np.where(known, self.words.counts[at], -1))
-        return np.fromiter(map(self.codes.__getitem__, tokens), np.int64, len(tokens)), np.array(ends, np.int64)
+        return codes, np.array(ends, np.int64)
 
 
 def contexts(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -228,7 +231,8 @@ def dealt(buckets: int, heavy: int, before: np.ndarray, word: np.ndarray, **more
     by_word, by_context = mixed(word.view(np.uint64)), mixed(before.view(np.uint64))
     spread = (before >= 0) & (before < heavy)
     key = np.where(word < 0, by_word, np.where(spread, pair_keys(before, word), by_context))
-    bucket = (key % np.uint64(buckets)).astype(np.int32)
+    # Short numbers are sorted by radix.
+    bucket = (key % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     columns = {k: v[order] for k, v in {"before": before, "word": word, **more}.items()}
