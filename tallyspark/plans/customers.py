@@ -5,6 +5,10 @@ Each drop is the folder ``customers/<yyyy-MM-dd>/`` of the delivered files.
 drops in day order); ``customer_versions`` keeps every change as a version
 with validity days (slowly changing dimension, type 2). Both are pure
 aggregations over (id, day), so merging a drop again changes nothing.
+
+``merge_latest`` and ``merge_history`` keep these results in stored tables:
+a drop rewrites only the key buckets of its own customers. Drops are merged
+whole and in day order; several days can be merged at once.
 """
 
 from __future__ import annotations
@@ -13,10 +17,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import session
+from ..catalog import Warehouse
 from ..functions.parsing import folder_day, lenient_timestamp
+from ..operators.keyed_table import KeyedTable
 from ..sources.tables import Tables
 
 SILVER_COLUMNS = ["client_id", "first_name", "last_name", "email", "registration_date", "state"]
+STORED = (
+    "client_id STRING, first_name STRING, last_name STRING, email STRING, registration_date TIMESTAMP, state STRING, "
+    "registration_text STRING"
+)
+# Delivered rows for each bucket of a stored customer table.
+BUCKET_ROWS = 1_000_000
+MIN_BUCKETS = 8
 
 
 def drop_rows(bronze_customers: DataFrame) -> DataFrame:
@@ -98,15 +111,20 @@ def latest_customers(bronze_customers: DataFrame) -> DataFrame:
     return merge_drops(None, drop_rows(bronze_customers)).select(*SILVER_COLUMNS, "last_seen_day")
 
 
-def customer_versions(bronze_customers: DataFrame) -> DataFrame:
-    """Versions of each customer with validity days.
+def merge_versions(current: DataFrame | None, drops: DataFrame) -> DataFrame:
+    """Versions of each customer with validity days, after merging drops into ``current`` ones.
 
     A version starts on the id's first day and on every later day whose row
     differs from the previous day's row in any silver column (NULLs equal).
     The window runs over one row per id and day, so its groups are bounded by
     the number of drop days.
     """
-    daily = row_per_id_and_day(drop_rows(bronze_customers))
+    stored = [*SILVER_COLUMNS, "registration_text"]
+    rows = drops.select(*stored, "drop_day")
+    if current is not None:
+        # A version stands for its first day; the days that repeat it change nothing.
+        rows = rows.unionByName(current.select(*stored, F.col("valid_from").alias("drop_day")))
+    daily = row_per_id_and_day(rows)
     by_day = Window.partitionBy("client_id").orderBy("drop_day")
     same = F.lit(True)
     for c in SILVER_COLUMNS[1:]:
@@ -115,25 +133,74 @@ def customer_versions(bronze_customers: DataFrame) -> DataFrame:
     starts = marked.where(F.col("_first") | ~F.coalesce(F.col("_same"), F.lit(False)))
     next_start = F.lead("drop_day").over(Window.partitionBy("client_id").orderBy("drop_day"))
     return starts.select(
-        *SILVER_COLUMNS,
+        *stored,
         F.col("drop_day").alias("valid_from"),
         next_start.alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def customer_versions(bronze_customers: DataFrame) -> DataFrame:
+    """All versions of each customer, straight from the delivered rows."""
+    return merge_versions(None, drop_rows(bronze_customers)).drop("registration_text")
+
+
+def latest_table(spark: SparkSession, name: str, folder: str, buckets: int = MIN_BUCKETS) -> KeyedTable:
+    return KeyedTable(spark, name, folder, "client_id", f"{STORED}, last_seen_day DATE", buckets)
+
+
+def history_table(spark: SparkSession, name: str, folder: str, buckets: int = MIN_BUCKETS) -> KeyedTable:
+    columns = f"{STORED}, valid_from DATE, valid_to DATE, is_current BOOLEAN"
+    return KeyedTable(spark, name, folder, "client_id", columns, buckets)
+
+
+def merge_latest(table: KeyedTable, bronze_customers: DataFrame) -> list[int]:
+    """Merge delivered rows into a table of latest rows; returns the rewritten buckets."""
+    return table.merge(drop_rows(bronze_customers), merge_drops)
+
+
+def merge_history(table: KeyedTable, bronze_customers: DataFrame) -> list[int]:
+    """Merge delivered rows into a table of versions; returns the rewritten buckets."""
+    return table.merge(drop_rows(bronze_customers), merge_versions)
+
+
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     return Tables(spark, tables_dir)("bronze_customers")
 
 
-def customers_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_customers_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest known customer rows derived from the delivered ones; nothing is written."""
     return latest_customers(_bronze(spark, tables_dir))
 
 
-def customers_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_versions_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer versions derived from the delivered rows; nothing is written."""
     return customer_versions(_bronze(spark, tables_dir))
 
 
+def _merged(spark: SparkSession, tables_dir: str, label: str, create, merge) -> DataFrame:
+    """A new customer table after the backlog of drops and then the newest drop were merged."""
+    bronze = _bronze(spark, tables_dir)
+    day = folder_day("source_file", "customers")
+    newest, rows = bronze.agg(F.max(day), F.count(F.lit(1))).first()
+    is_newest = F.coalesce(day == F.lit(newest), F.lit(False))
+    house = Warehouse.fresh(spark, label)
+    table = create(spark, house.name("silver", label), house.location("silver", label), max(MIN_BUCKETS, rows // BUCKET_ROWS))
+    merge(table, bronze.where(~is_newest))
+    merge(table, bronze.where(is_newest))
+    return table.rows().drop("registration_text")
+
+
+def customers_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest known row of each customer, from a stored table that drops are merged into."""
+    return _merged(spark, tables_dir, "customers_latest", latest_table, merge_latest)
+
+
+def customers_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer, from a stored table that drops are merged into."""
+    return _merged(spark, tables_dir, "customers_history", history_table, merge_history)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the delivered tables.
 # ---------------------------------------------------------------------------

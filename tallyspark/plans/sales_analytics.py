@@ -318,7 +318,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customer_history.customers_latest_upsert(spark, tables_dir)
+    return customer_history.latest_customers_frame(spark, tables_dir)
 
 
 def parse_sales_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
