@@ -9,10 +9,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark import schemas
+from tallyspark import schemas, session
 from tallyspark.plans import ingest
 
 
@@ -256,3 +257,22 @@ def test_due_runs_are_daily_at_one_utc():
     runs = ingest.due_runs(dt.datetime(2022, 8, 1, 1, 30), dt.datetime(2022, 8, 4, 13, tzinfo=local))
     assert [r.isoformat() for r in runs] == [f"2022-08-0{d}T01:00:00+00:00" for d in (2, 3, 4)]
     assert ingest.due_runs(dt.datetime(2022, 8, 1, 2), dt.datetime(2022, 8, 1, 3)) == []
+
+
+def test_large_pages_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    session.prepare(spark)
+
+    @F.arrow_udf("int")
+    def together(bodies: pa.Array) -> pa.Array:
+        return pa.array([len(bodies)] * len(bodies), pa.int32())
+
+    bodies = spark.range(0, 300, 1, 1).select(F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 200_000)).alias("body"))
+    assert bodies.select(together("body").alias("n")).agg(F.max("n")).first()[0] <= 50
+
+
+def test_outcomes_of_a_job_do_not_cut_the_bodies_again(spark):
+    log = _log(spark, [("a", "2022-08-01", 1, 1, 200, '[{"client": "x"}]'), ("a", "2022-08-01", 2, 1, 404, None)])
+    records, outcomes = ingest.extract_days(log, ["2022-08-01"])
+    assert "ArrowEvalPython" not in outcomes._jdf.queryExecution().toString()
+    assert [r.outcome for r in outcomes.collect()] == ["ok"] and records.count() == 1
