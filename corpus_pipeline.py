@@ -26,8 +26,7 @@ NEAR_PERCENT = 80
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects."""
-    labels = read_table(spark, tables, "labels", ["doc_id", "toxic"])
-    model = toxicity.train(toxicity.training_texts(docs, labels))
+    model = toxicity.learn(docs, read_table(spark, tables, "labels", ["doc_id", "toxic"]))
     return docs.where(toxicity.toxicity_score(spark, model) < 0.5)
 
 

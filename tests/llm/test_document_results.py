@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tallyspark.llm import decontamination, exact_dedup, near_dedup, sharding, toxicity
@@ -126,3 +127,22 @@ def test_toxicity_learns_only_from_its_part(spark, tmp_path):
     right = Counter(rows[i].predicted == t for i, t in labels if i in held)
     assert right[True] >= 0.95 * len(held)
     assert all(abs(rows[i].score - turned[i].score) < 1e-6 for i in rows)
+
+
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_ROWS", 250)
+    pick = random.Random(8)
+    rows = []
+    for i in range(1500):
+        # Made-up words: some stand for insults. A rare one is in few documents of each part.
+        words = [f"plain{chr(97 + pick.randrange(26))}" for _ in range(20)] + ["grumblefink"] * (i % 3 == 0) + ["snotwaggle"] * (i % 300 == 0)
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    learned = {i for i, _, _ in rows if zlib.crc32(str(i).encode()) % 5}
+    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    assert {r.doc_id for r in toxicity.training_words(docs, labels).collect()} == learned
+    model, hasher = toxicity.learn(docs, labels), toxicity.WordHasher()
+    (row, *_), _, _ = hasher.look_up(["snotwaggle"])
+    assert model.trained[row].all()
+    scores = model.scores(hasher, [text for _, text, _ in rows])
+    assert np.mean((scores >= 0.5) == np.array([y for _, _, y in rows])) > 0.95
