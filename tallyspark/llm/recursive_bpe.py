@@ -150,8 +150,12 @@ class RecursiveBpe:
     def _learn(self, new: set[str]) -> None:
         parts = {run: PRE_TOKEN.findall(run[1:] if run[0] == " " else " " + run) for run in new}
         words: dict[str, tuple[bytes, bytes]] = {word: (b"", b"") for run in parts.values() for word in run}
+        # A run of just one word has that word's tokens: "word," needs only the comma once "word" is known.
+        for word in words:
+            if word[0] == " " and not word[1:2].isspace() and word[1:] in self.ids:
+                words[word] = self.ids[word[1:]], self.spelled[word[1:]]
         # Words of one length need about as many steps.
-        raw = sorted(map(str.encode, words), key=len)
+        raw = sorted((word.encode() for word, (ids, _) in words.items() if not ids), key=len)
         short = sum(len(w) <= LONG_WORD for w in raw)
         for start in range(0, short, WORDS_PER_QUERY):
             self._merge(raw[start : min(short, start + WORDS_PER_QUERY)], MERGE_WORDS, words)
