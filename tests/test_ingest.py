@@ -276,3 +276,18 @@ def test_outcomes_of_a_job_do_not_cut_the_bodies_again(spark):
     records, outcomes = ingest.extract_days(log, ["2022-08-01"])
     assert "ArrowEvalPython" not in outcomes._jdf.queryExecution().toString()
     assert [r.outcome for r in outcomes.collect()] == ["ok"] and records.count() == 1
+
+
+def test_bodies_are_read_once_for_records_and_outcomes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    log = _log(spark, LOG).withColumn("body", counted("body"))
+    records, outcomes = ingest.extract_days(log, ["2022-08-09"])
+    assert records.where(F.col("feed") == "ok").count() == 5
+    assert outcomes.where(F.col("feed") == "ok").first().outcome == "ok"
+    assert 0 < read.value <= len(LOG)
