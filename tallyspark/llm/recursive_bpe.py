@@ -3,12 +3,13 @@
 Each Python worker has its own in-memory DuckDB with the table of merges. The words of a batch that it
 has not met yet become rows of one token each, at first one byte. A recursive query joins neighbouring
 tokens with the merges and contracts, in every word, the leftmost pair of the least rank, until no pair
-of the word merges; finished words leave the recursion. Tokens are put back together by an aggregation of
+of the word merges; finished words leave the recursion. Tokens are put back together by joining
 their bytes in the order of their positions.
 
 Words follow from the split pattern, which never matches across the start of a space that a word follows.
-So texts are cut there first, and only runs that the worker does not know are matched and merged. What it
-knows is cleared when it exceeds a bound; nothing is shuffled.
+So texts are cut there first, and only runs that the worker does not know are matched and merged. Cutting,
+looking up and joining happen in Arrow, once for each distinct run of a batch. What a worker knows is cut
+down to the runs of the last texts when it exceeds a bound; nothing is shuffled.
 
 Ids are packed as little-endian unsigned 32-bit integers. Whole texts are encoded; strings of special
 tokens are ordinary text. NULL and empty texts give no ids, and rows with equal texts equal ids.
@@ -17,12 +18,12 @@ tokens are ordinary text. NULL and empty texts give no ids, and rows with equal
 from __future__ import annotations
 
 import base64
-import re
+from itertools import chain
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,14 @@ from ..sources.tables import read_table
 from .pair_bpe import PRE_TOKEN
 from .text_batches import bounded_slices, concat_arrays, ready_workers, text_or_empty, tokenizer_path
 
-KNOWN_RUNS = 200_000
-WORDS_PER_QUERY = 25_000
+# What a worker knows is cut down beyond this many runs and words, or bytes of them.
+KNOWN_RUNS = 500_000
+KNOWN_BYTES = 50_000_000
+WORDS_PER_QUERY = 50_000
 # Words with more bytes are merged by a query that contracts all occurrences of a pair at once.
 LONG_WORD = 64
 CODED = pa.struct([("ids", pa.binary()), ("decoded", pa.binary())])
+KNOWN = pa.schema([("run", pa.string()), *CODED])
 
 # Positions grow from word to word. A token that was merged into the one before it becomes NULL.
 MERGE_WORDS = """
@@ -90,10 +94,9 @@ WITH RECURSIVE state(position, word, token) USING KEY (position) AS (
 SELECT word, position, token FROM state WHERE token IS NOT NULL
 """
 
+WORD_TOKENS = "SELECT word, token, piece FROM ({}) JOIN pieces USING (token) ORDER BY position"
 # DuckDB has no aggregate that joins binary values, so their hexadecimal text is joined.
-SPELLED = "unhex(string_agg(piece, '' ORDER BY position)) AS spelled"
-WORD_TOKENS = f"SELECT list(token ORDER BY position) AS ids, {SPELLED} FROM ({{}}) JOIN pieces USING (token) GROUP BY word ORDER BY word"
-DECODE = f"SELECT word, {SPELLED} FROM tokens JOIN pieces USING (token) GROUP BY word"
+DECODE = "SELECT word, unhex(string_agg(hex(piece), '' ORDER BY position)) FROM tokens JOIN pieces USING (token) GROUP BY word"
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -125,59 +128,65 @@ class RecursiveBpe:
         self.db.register("given", merges)
         self.db.execute("CREATE TABLE merges AS SELECT * FROM given")
         self.db.register("given", pa.table({"token": pa.array(range(len(tokens)), pa.int32()), "piece": pa.array(tokens, pa.binary())}))
-        self.db.execute("CREATE TABLE pieces AS SELECT token, hex(piece) AS piece FROM given")
+        self.db.execute("CREATE TABLE pieces AS SELECT * FROM given")
         self.db.unregister("given")
         ranks = {token: i for i, token in enumerate(tokens)}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        # Packed ids of runs and the bytes that they spell; runs of the generation before count as known, too.
-        self.ids: dict[str, bytes] = {}
-        self.spelled: dict[str, bytes] = {}
-        self.older = self.ids, self.spelled
+        # Runs and words with their packed ids and the bytes that these spell.
+        self.known = KNOWN.empty_table()
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Packed ids of all texts, and the bytes that they spell."""
-        split = list(map(runs, texts))
-        if len(self.ids) > KNOWN_RUNS:
-            self.older = self.ids, self.spelled
-            self.ids, self.spelled = {}, {}
-        missing = set().union(*split) - self.ids.keys()
-        for run in missing & self.older[0].keys():
-            self.ids[run], self.spelled[run] = self.older[0][run], self.older[1][run]
-        self._learn(missing - self.ids.keys())
-        ids, spelled = ([b"".join(map(known.__getitem__, s)) for s in split] for known in (self.ids, self.spelled))
-        return ids, spelled
-
-    def _learn(self, new: set[str]) -> None:
-        parts = {run: PRE_TOKEN.findall(run[1:] if run[0] == " " else " " + run) for run in new}
-        words: dict[str, tuple[bytes, bytes]] = {word: (b"", b"") for run in parts.values() for word in run}
-        # A run of just one word has that word's tokens: "word," needs only the comma once "word" is known.
-        for word in words:
-            if word[0] == " " and not word[1:2].isspace() and word[1:] in self.ids:
-                words[word] = self.ids[word[1:]], self.spelled[word[1:]]
+        split = cut(pa.array(texts, pa.string()))
+        runs = split.flatten().dictionary_encode()
+        places = self._places(runs.dictionary)
+        if places.null_count:
+            self._learn(runs.dictionary.filter(places.is_null()))
+            places = self._places(runs.dictionary)
+        ids, spelled = self._joined(split.offsets, places.take(runs.indices))
+        if len(self.known) > KNOWN_RUNS or self.known.nbytes > KNOWN_BYTES:
+            self.known = self.known.take(places)
+        return ids.to_pylist(), spelled.to_pylist()
+
+    def _places(self, runs: pa.Array) -> pa.Array:
+        """Where runs or words stand among the known ones; NULL for new ones."""
+        return pc.index_in(runs, value_set=self.known["run"].combine_chunks())
+
+    def _joined(self, offsets: pa.Array, places: pa.Array) -> list[pa.Array]:
+        """Ids and spelled bytes of sequences of known runs or words."""
+        columns = (self.known[name].combine_chunks().take(places) for name in CODED.names)
+        return [pc.binary_join(pa.ListArray.from_arrays(offsets, column), b"") for column in columns]
+
+    def _remember(self, new: list[pa.Table]) -> None:
+        self.known = pa.concat_tables([self.known, *new]).combine_chunks()
+
+    def _learn(self, runs: pa.Array) -> None:
+        """Merge the new words of new runs, then put the runs together."""
+        split = list(map(PRE_TOKEN.findall, runs.to_pylist()))
+        words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+        new = words.dictionary.filter(self._places(words.dictionary).is_null())
         # Words of one length need about as many steps.
-        raw = sorted((word.encode() for word, (ids, _) in words.items() if not ids), key=len)
-        short = sum(len(w) <= LONG_WORD for w in raw)
-        for start in range(0, short, WORDS_PER_QUERY):
-            self._merge(raw[start : min(short, start + WORDS_PER_QUERY)], MERGE_WORDS, words)
-        for word in raw[short:]:
-            self._merge([word], MERGE_LONG_WORDS, words)
-        for run, split in parts.items():
-            self.ids[run] = b"".join([words[w][0] for w in split])
-            self.spelled[run] = b"".join([words[w][1] for w in split])
-
-    def _merge(self, raw: list[bytes], query: str, coded: dict[str, tuple[bytes, bytes]]) -> None:
-        """Fill in the packed ids and decoded bytes of the words ``raw``."""
-        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-        at = np.arange(sizes.sum(), dtype=np.int32)
-        symbols = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
-        word = np.repeat(np.arange(len(raw), dtype=np.int32), sizes)
-        self.db.register("words", pa.table({"position": at, "word": word, "token": symbols}))
-        merged = self.db.sql(WORD_TOKENS.format(query)).to_arrow_table()
-        lists, spelled = merged.column("ids").combine_chunks(), merged.column("spelled").to_pylist()
-        packed, start = lists.flatten().to_numpy().astype("<u4").tobytes(), 0
-        for text, size, decoded in zip(raw, lists.value_lengths().to_pylist(), spelled):
-            coded[text.decode()] = packed[start : start + 4 * size], decoded
-            start += 4 * size
+        new = new.take(pc.sort_indices(pc.binary_length(new)))
+        short = pc.sum(pc.less_equal(pc.binary_length(new), LONG_WORD)).as_py() or 0
+        merged = [self._merge(new[i : min(short, i + WORDS_PER_QUERY)], MERGE_WORDS) for i in range(0, short, WORDS_PER_QUERY)]
+        self._remember(merged + [self._merge(new[i : i + 1], MERGE_LONG_WORDS) for i in range(short, len(new))])
+        offsets = pa.array(np.cumsum([0, *map(len, split)]), pa.int32())
+        coded = self._joined(offsets, self._places(words.dictionary).take(words.indices))
+        # A run of just one word is known by now.
+        self._remember([pa.table([runs, *coded], schema=KNOWN).filter(self._places(runs).is_null())])
+
+    def _merge(self, words: pa.Array, query: str) -> pa.Table:
+        """The words with their tokens and the bytes that these spell."""
+        sizes = pc.binary_length(words).to_numpy()
+        symbols = self.byte_ids[np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)]
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        self.db.register("words", pa.table({"position": np.arange(len(word), dtype=np.int32), "word": word, "token": symbols}))
+        merged = self.db.sql(WORD_TOKENS.format(query)).to_arrow_table().combine_chunks()
+        starts = np.append(0, np.cumsum(np.bincount(merged["word"], minlength=len(words)))).astype(np.int32)
+        packed = merged["token"].to_numpy().astype("<u4")
+        ids = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(4 * starts), pa.py_buffer(packed)])
+        spelled = pc.binary_join(pa.ListArray.from_arrays(starts, merged["piece"].chunk(0)), b"")
+        return pa.table([words, ids, spelled], schema=KNOWN)
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """The bytes that packed ids spell."""
@@ -188,26 +197,14 @@ class RecursiveBpe:
         return [found.get(i, b"") for i in range(len(packed))]
 
 
-# A space before white space or the end belongs to a longer run of white space.
-WIDE_SPACE = re.compile(r" (?:\s|$)")
+def cut(texts: pa.Array) -> pa.Array:
+    """Cut each text before every space that a word follows; the runs of a text together are the text.
 
-
-def runs(text: str) -> list[str]:
-    """Cut a text at every space that a word follows.
-
-    These spaces are left out. The first run has one more instead, so that it differs from later ones.
+    A byte that no text has marks the places. Spaces before white space or control characters stay inside a run.
     """
-    parts = text.split(" ")
-    if WIDE_SPACE.search(text):
-        joined = parts[:1]
-        for part in parts[1:]:
-            if part and not part[0].isspace():
-                joined.append(part)
-            else:
-                joined[-1] += " " + part
-        parts = joined
-    parts[0] = " " + parts[0]
-    return parts
+    marked = pc.replace_substring_regex(texts, pattern=r" ([^\pZ\pC])", replacement=b"\xff \\1")
+    split = pc.split_pattern(marked.view(pa.binary()), pattern=b"\xff")
+    return pa.ListArray.from_arrays(split.offsets, split.values.view(pa.string()))
 
 
 _coders: dict[int, RecursiveBpe] = {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -65,6 +66,23 @@ def test_known_runs_are_forgotten_and_learned_again(library, monkeypatch):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text) and decoded == text.encode()
 
 
+def test_long_runs_are_not_known_for_good(library, monkeypatch):
+    monkeypatch.setattr(recursive_bpe, "KNOWN_BYTES", 5_000)
+    tokens = recursive_bpe.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    coder = recursive_bpe.RecursiveBpe(tokens, recursive_bpe.merge_table(tokens))
+    for text in ["=" * 20_000 + " one", "one two", "two"]:
+        assert np.frombuffer(coder.encode([text])[0][0], "<u4").tolist() == library.encode_ordinary(text)
+    assert coder.known.nbytes < 5_000
+
+
+def test_runs_make_up_the_text_and_end_where_tokens_do(library):
+    texts = [t or "" for t in ODD_TEXTS]
+    for text, runs in zip(texts, recursive_bpe.cut(pa.array(texts)).to_pylist()):
+        assert "".join(runs) == text
+        assert [i for run in runs for i in library.encode_ordinary(run)] == library.encode_ordinary(text)
+    assert recursive_bpe.cut(pa.array(["one two,  three"])).to_pylist() == [["one", " two, ", " three"]]
+
+
 def test_packed_ids_decode_and_empty_tables_stay_empty(spark, library):
     path = tokenizer_path("byte_bpe_50k.tiktoken")
     packed = [np.array(library.encode_ordinary(t), "<u4").tobytes() for t in ("some text, 日本", "")]
