@@ -291,3 +291,14 @@ def test_bodies_are_read_once_for_records_and_outcomes(spark):
     assert records.where(F.col("feed") == "ok").count() == 5
     assert outcomes.where(F.col("feed") == "ok").first().outcome == "ok"
     assert 0 < read.value <= len(LOG)
+
+
+def test_scheduled_loads_start_python_workers_only_for_bodies(spark, scratch, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("a list of rows starts Python workers")
+
+    monkeypatch.setattr(spark.sparkContext, "parallelize", refuse)
+    day = dt.datetime(2022, 8, 9, 1, tzinfo=dt.timezone.utc)
+    log = session.few_rows(spark, [(1, "a", "2022-08-09", 1, 1, 404, None, day)], "page_id long, feed string, request_date string, page int, attempt int, status int, body string, fetched_at timestamp")
+    (row,) = ingest.run_due_loads(spark, log, day, day, scratch).collect()
+    assert tuple(row)[1:] == (dt.date(2022, 8, 9), 1, 0, 0, 0, 0, True)
