@@ -1,6 +1,6 @@
 """Byte-level BPE encoding by a pair occurrence index, and decoding.
 
-The distinct pre-tokens of a batch are laid out in one symbol array. An index
+The pre-tokens not met lately are laid out in one symbol array. An index
 maps every mergeable pair to all its positions in that array. Active ranks are
 taken in ascending order: one step merges all occurrences of a pair at once and
 adds the pairs that this creates to the lists of their own ranks. Merging a pair
@@ -8,7 +8,9 @@ creates only pairs of higher rank, since a symbol can take part in merges only
 after the merge that makes it, so one ascending pass gives the same tokens as
 merging word by word.
 
-Tokens of earlier pre-tokens are kept in a bounded cache in each Python worker.
+No pre-token reaches across the start of a space that a word follows, so texts are cut there,
+and each Python worker remembers the tokens of such runs within a bound. Cutting and looking up
+happen in Arrow; only new runs become Python strings, some thousands at a time.
 Whole texts are encoded; there is no shuffle. The vocabulary file is read where
 the job is submitted and sent to the executors (a few MB).
 
@@ -20,16 +22,18 @@ from __future__ import annotations
 
 import heapq
 import json
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .text_batches import bounded_slices, concat_arrays, ready_workers, text_or_empty, tokenizer_path
-from .token_cache import TokenCache
+from .token_cache import TEXT_BYTES, WordIds
 
 # The split of byte-level BPE into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -43,6 +47,16 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def cut(texts: pa.Array) -> pa.Array:
+    """Cut each text before every space that a word follows; the runs of a text together are the text.
+
+    A byte that no text has marks the places. Spaces before white space or control characters stay inside a run.
+    """
+    marked = pc.replace_substring_regex(texts, pattern=r" ([^\pZ\pC])", replacement=b"\xff \\1")
+    split = pc.split_pattern(marked.view(pa.binary()), pattern=b"\xff")
+    return pa.ListArray.from_arrays(split.offsets, split.values.view(pa.string()))
+
+
 class PairIndexBpe:
     """Encoder and decoder for one byte-level BPE vocabulary."""
 
@@ -70,7 +84,7 @@ class PairIndexBpe:
         keys = ((left + 1) * self.base + right + 1).astype(self.key_type)
         self.rank_order = np.argsort(keys, kind="stable")
         self.keys = keys[self.rank_order]
-        self.cache = TokenCache(self.merge_words, self.special)
+        self.known = WordIds(self.merge_runs, self.special, self.runs)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each symbol pair, -1 for a pair that never merges."""
@@ -135,21 +149,26 @@ class PairIndexBpe:
         running = np.append(0, np.cumsum(kept))
         return symbols[:n][kept], running[ends] - running[ends - sizes]
 
+    def merge_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all ``runs`` in one run, and how many each has."""
+        split = [*map(PRE_TOKEN.findall, runs)]
+        ids, lengths = self.merge_words([*chain.from_iterable(split)])
+        ends = np.cumsum([0, *map(len, split)])
+        return ids, np.diff(np.append(0, np.cumsum(lengths))[ends])
+
+    def runs(self, texts: pa.Array) -> pa.Array:
+        """Each text in parts that are encoded on their own; a special token's string is one part."""
+        if not self.special or not any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special):
+            return cut(texts)
+        return pa.array([self.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
     def split(self, text: str) -> list[str]:
-        if self.special_split and self.special_split.search(text):
-            parts = self.special_split.split(text)
-            return [w for part in parts for w in ([part] if part in self.special else PRE_TOKEN.findall(part))]
-        return PRE_TOKEN.findall(text)
+        parts = self.special_split.split(text)
+        return [w for part in parts for w in ([part] if part in self.special else PRE_TOKEN.findall(part))]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one run, and each text's offsets in it."""
-        words: list[str] = []
-        ends = [0]
-        for text in texts:
-            words += self.split(text)
-            ends.append(len(words))
-        ids, lengths = self.cache.encode(words)
-        return ids, np.append(0, np.cumsum(lengths))[ends]
+        return self.known.encode(texts)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
@@ -180,8 +199,8 @@ def encode_and_decode(spark: SparkSession, text: Column | str, tokenizer_file: s
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def coded(texts: pa.Array) -> pa.Array:
         coder, parts = _coder(shared), []
-        for part in bounded_slices(texts):
-            ids, offsets = coder.encode(part.to_pylist())
+        for part in bounded_slices(texts, TEXT_BYTES):
+            ids, offsets = coder.encode(part)
             decoded = [coder.decode(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:])]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             parts.append(pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], fields=list(ENCODED)))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .pair_bpe import PRE_TOKEN
+from .pair_bpe import PRE_TOKEN, cut
 from .text_batches import bounded_slices, concat_arrays, ready_workers, text_or_empty, tokenizer_path
 
 # What a worker knows is cut down beyond this many runs and words, or bytes of them.
@@ -197,16 +197,6 @@ class RecursiveBpe:
         return [found.get(i, b"") for i in range(len(packed))]
 
 
-def cut(texts: pa.Array) -> pa.Array:
-    """Cut each text before every space that a word follows; the runs of a text together are the text.
-
-    A byte that no text has marks the places. Spaces before white space or control characters stay inside a run.
-    """
-    marked = pc.replace_substring_regex(texts, pattern=r" ([^\pZ\pC])", replacement=b"\xff \\1")
-    split = pc.split_pattern(marked.view(pa.binary()), pattern=b"\xff")
-    return pa.ListArray.from_arrays(split.offsets, split.values.view(pa.string()))
-
-
 _coders: dict[int, RecursiveBpe] = {}
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .text_batches import bounded_slices, concat_arrays, text_or_empty, tokenizer_path
-from .word_tokens import LONGEST_KEPT, TEXT_BYTES, WordLengths, WordTokenizer, shared_tokenizer
+from .token_cache import LONGEST_KEPT, TEXT_BYTES, WordLengths
+from .word_tokens import WordTokenizer, shared_tokenizer
 
 SKETCHES = 16
 FREQUENT_WORDS = SKETCHES * 2048

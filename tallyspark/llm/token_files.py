@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from ..session import fresh_folder
 from ..sources.tables import read_table
 from .text_batches import bounded_slices, text_or_empty, tokenizer_path
-from .word_tokens import TEXT_BYTES, WordIds, WordTokenizer, shared_tokenizer
+from .token_cache import TEXT_BYTES, WordIds
+from .word_tokens import WordTokenizer, shared_tokenizer
 
 SEQUENCE_LENGTH = 2048
 ROWS_PER_BATCH = 512
